@@ -17,7 +17,9 @@ SEASONS = (
     ((10, 11), "Late Rainy Season (Oct-Nov)"),
 )
 
-_NULL = F.lit(None).cast("string")
+
+def _null() -> Column:
+    return F.lit(None).cast("string")
 
 
 def season(month: Column, seasons=SEASONS) -> Column:
@@ -26,13 +28,13 @@ def season(month: Column, seasons=SEASONS) -> Column:
     for months, name in seasons:
         cond = month.isin(*months)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(_NULL)
+    return expr.otherwise(_null())
 
 
 def temperature_trend_class(per_decade: Column, significant: Column) -> Column:
     """Direction and strength of a temperature trend in °C per decade."""
     return (
-        F.when(per_decade.isNull() | significant.isNull(), _NULL)
+        F.when(per_decade.isNull() | significant.isNull(), _null())
         .when(~significant, F.lit("No significant trend"))
         .when(per_decade > 0.5, F.lit("Strong warming"))
         .when(per_decade > 0.2, F.lit("Moderate warming"))
@@ -46,7 +48,7 @@ def temperature_trend_class(per_decade: Column, significant: Column) -> Column:
 def rain_trend_class(per_decade: Column, significant: Column) -> Column:
     """Direction and strength of a rain trend in mm per decade."""
     return (
-        F.when(per_decade.isNull() | significant.isNull(), _NULL)
+        F.when(per_decade.isNull() | significant.isNull(), _null())
         .when(~significant, F.lit("No significant trend"))
         .when(per_decade > 50, F.lit("Strong wetting"))
         .when(per_decade > 20, F.lit("Moderate wetting"))
@@ -60,7 +62,7 @@ def rain_trend_class(per_decade: Column, significant: Column) -> Column:
 def temperature_anomaly_class(anomaly: Column) -> Column:
     """Heat class of a temperature anomaly in °C."""
     return (
-        F.when(anomaly.isNull() | F.isnan(anomaly), _NULL)
+        F.when(anomaly.isNull() | F.isnan(anomaly), _null())
         .when(anomaly > 1.5, F.lit("Extreme Heat"))
         .when(anomaly > 0.5, F.lit("Moderate Heat"))
         .when(anomaly > -0.5, F.lit("Normal"))
@@ -72,7 +74,7 @@ def temperature_anomaly_class(anomaly: Column) -> Column:
 def rain_anomaly_class(percent: Column) -> Column:
     """Wetness class of a rain anomaly in percent of the baseline."""
     return (
-        F.when(percent.isNull() | F.isnan(percent), _NULL)
+        F.when(percent.isNull() | F.isnan(percent), _null())
         .when(percent > 30, F.lit("Extreme Wet"))
         .when(percent > 10, F.lit("Moderate Wet"))
         .when(percent > -10, F.lit("Normal"))
@@ -84,7 +86,7 @@ def rain_anomaly_class(percent: Column) -> Column:
 def vulnerability_class(score: Column) -> Column:
     """Risk class of an unrounded vulnerability score (0-100)."""
     return (
-        F.when(score.isNull(), _NULL)
+        F.when(score.isNull(), _null())
         .when(score >= 70, F.lit("Very High"))
         .when(score >= 50, F.lit("High"))
         .when(score >= 30, F.lit("Moderate"))
@@ -95,7 +97,7 @@ def vulnerability_class(score: Column) -> Column:
 def mann_kendall_direction(s: Column) -> Column:
     """Direction label from the sign of Mann-Kendall S, whatever its p-value."""
     return (
-        F.when(s.isNull(), _NULL)
+        F.when(s.isNull(), _null())
         .when(s > 0, F.lit("increasing"))
         .when(s < 0, F.lit("decreasing"))
         .otherwise(F.lit("no trend"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalyst.operators import anomalies, features, rollup
@@ -232,3 +232,50 @@ def build_ready_climate_features(spark: SparkSession, tables_dir: str) -> DataFr
     annual = rollup.annual_zone_features(monthly)
     write_table(annual, os.path.join(folder, "annual_zone_features"))
     return spark.read.parquet(os.path.join(folder, "annual_zone_features")).select(*annual.columns)
+
+
+# Ingest audit ------------------------------------------------------------------
+
+
+def _audit_row(df: DataFrame, source: str, zone: str | None, first: Column, last: Column, value: str | None) -> DataFrame:
+    """One status row for a parsed source: rows, distinct zones, date range and value range (nulls skipped)."""
+    null_d = F.lit(None).cast("double")
+    return df.agg(
+        F.lit(source).alias("source"),
+        F.count(F.lit(1)).alias("rows"),
+        (F.count_distinct(zone) if zone else F.lit(0).cast("long")).alias("zones"),
+        F.min(first).alias("first_date"),
+        F.max(last).alias("last_date"),
+        (F.min(value) if value else null_d).cast("double").alias("min_value"),
+        (F.max(value) if value else null_d).cast("double").alias("max_value"),
+    ).select(
+        "source", (F.col("rows") > 0).alias("present"), "rows", "zones", "first_date", "last_date", "min_value", "max_value"
+    )
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status table per source: present, row count, distinct zones, date range and value range.
+
+    Each row is one global aggregate over the parsed source, so the audit
+    costs one scan per source and returns five rows.
+    """
+
+    def jan1(c: str) -> Column:
+        return F.make_date(F.col(c), F.lit(1), F.lit(1))
+
+    daily = weather.nullify_sentinels(spark, tables_dir)
+    payload_rows = weather_payloads.ingest_weather_json(read_table(spark, tables_dir, "weather_payloads"))
+    valid_co2 = co2.ingest_co2_valid(_co2_lines(spark, tables_dir))
+    food = indicators.ingest_food_indicators(read_table(spark, tables_dir, "indicator_payloads"))
+    yields = _crop_yields(spark, tables_dir)
+    parts = [
+        _audit_row(daily, "daily", "zone", F.col("date"), F.col("date"), "temperature"),
+        _audit_row(payload_rows, "payloads", "zone", F.col("date"), F.col("date"), "temperature"),
+        _audit_row(valid_co2, "co2", None, F.col("date"), F.col("date"), "co2"),
+        _audit_row(food, "indicators", None, jan1("year"), jan1("year"), None),
+        _audit_row(yields, "crops", "zone", jan1("year"), jan1("year"), "yield_kg_per_ha"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

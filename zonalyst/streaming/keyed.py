@@ -1,29 +1,31 @@
 """Keyed tables on plain Parquet: merge arrivals so the latest (or first) row per key wins.
 
-A merge reads the target rows of the partitions the arrivals touch, unions
-the arrivals, keeps one row per key with a partial-plus-final ``max_by``
-(or ``min_by``) aggregate, cuts the lineage with a reliable ``checkpoint()``
-(in the session's shared checkpoint folder) and overwrites only those
-partitions (dynamic partition overwrite). Merging is idempotent and
-order-free: merging the same arrivals again, in any batching, leaves the
-same table, so a job stopped mid-way is simply rerun.
+A merge reads the target rows of the partitions the arrivals touch (the
+partition values are few, bounded by the partition count, and become a
+partition filter on the scan), unions the arrivals, resolves one version per
+key (``max_by`` / ``min_by`` as a partial-plus-final aggregate, or any other
+rule), cuts the lineage with a reliable ``checkpoint()`` in the session's
+shared checkpoint folder and overwrites only those partitions (dynamic
+partition overwrite). Merging is idempotent and order-free: merging the same
+arrivals again, in any batching, leaves the same table, so a job stopped
+mid-way is simply rerun.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonalyst.operators.clean import first_per_key, latest_per_key
 from zonalyst.plans.storage import shared_root
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-        os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
-    )
+def table_exists(path: str) -> bool:
+    """Whether a Parquet table has been committed at ``path``."""
+    return os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -31,33 +33,52 @@ def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     return spark.read.parquet(path).select(*columns)
 
 
-def merge_keyed(
+def _touched(current: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    first = partition_by[0]
+    values = [r[0] for r in arrivals.select(first).distinct().collect()]
+    pruned = current.filter(F.col(first).isin(values)) if values else current.limit(0)
+    if len(partition_by) > 1:
+        pruned = pruned.join(arrivals.select(*partition_by).distinct(), list(partition_by), "left_semi")
+    return pruned
+
+
+def merge_table(
     spark: SparkSession,
     arrivals: DataFrame,
     path: str,
-    keys: Sequence[str],
-    order: Sequence[str],
+    resolve: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
-    keep: str = "latest",
 ) -> None:
-    """Merge ``arrivals`` into the keyed table at ``path``.
-
-    ``keep='latest'`` keeps the row with the largest ``order`` per key (an
-    upsert); ``keep='first'`` keeps the smallest (first delivery wins).
-    """
+    """Merge ``arrivals`` into the table at ``path``; ``resolve`` picks the surviving rows of target ∪ arrivals."""
     shared_root(spark)
     columns = arrivals.columns
-    pick = latest_per_key if keep == "latest" else first_per_key
-    if _exists(path):
+    if table_exists(path):
         current = read_keyed(spark, path, columns)
         if partition_by:
-            touched = arrivals.select(*partition_by).distinct()
-            current = current.join(touched, list(partition_by), "left_semi")
+            current = _touched(current, arrivals, partition_by)
         combined = current.unionByName(arrivals)
     else:
         combined = arrivals
-    merged = pick(combined, keys, order).checkpoint(eager=True)
+    merged = resolve(combined).select(*columns).checkpoint(eager=True)
     writer = merged.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def merge_keyed(
+    spark: SparkSession,
+    arrivals: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    partition_by: Sequence[str] = (),
+    keep: str = "latest",
+) -> None:
+    """Merge ``arrivals`` into the keyed table at ``path``.
+
+    ``keep='latest'`` keeps the row with the largest ``order`` per key (an
+    upsert); ``keep='first'`` keeps the smallest (first delivery wins).
+    """
+    pick = latest_per_key if keep == "latest" else first_per_key
+    merge_table(spark, arrivals, path, lambda df: pick(df, keys, order), partition_by)

@@ -1,0 +1,50 @@
+"""Per station-month streaming state, as plain pandas code run inside Python workers.
+
+Kept free of Spark imports so that workers load only what the stateful step
+needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def update_month(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold a station-month's new arrivals into its day state; emit the month's current roll-up.
+
+    The state keeps the latest version (largest seq) of each day, so it
+    holds at most one entry per day of the month however many corrections
+    arrive. The emitted row counts the days, averages the known temperatures
+    and sums the known rain (0 when none).
+    """
+    rows = pd.concat(list(batches), ignore_index=True)[["day", "seq", "temperature", "precipitation"]]
+    if state.exists:
+        days, seqs, temps, rains = state.get
+        known = pd.DataFrame({"day": days, "seq": seqs, "temperature": temps, "precipitation": rains})
+        rows = pd.concat([known, rows], ignore_index=True)
+    latest = rows.sort_values(["day", "seq"], kind="stable").drop_duplicates("day", keep="last")
+    temps = pd.to_numeric(latest["temperature"], errors="coerce")
+    rains = pd.to_numeric(latest["precipitation"], errors="coerce")
+    state.update(
+        (
+            [int(d) for d in latest["day"]],
+            [int(s) for s in latest["seq"]],
+            [None if pd.isna(v) else float(v) for v in temps],
+            [None if pd.isna(v) else float(v) for v in rains],
+        )
+    )
+    zone, city, year, month = key
+    known_temps = temps.dropna()
+    yield pd.DataFrame(
+        {
+            "zone": [zone],
+            "city": [city],
+            "year": [int(year)],
+            "month": [int(month)],
+            "days": [int(len(latest))],
+            "temperature_mean": [float(known_temps.mean()) if len(known_temps) else None],
+            "precipitation_sum": [float(rains.dropna().sum())],
+        }
+    )
