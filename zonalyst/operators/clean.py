@@ -95,12 +95,12 @@ def interpolate_gaps(
     windows share one partitioning, so the plan holds one exchange.
     """
     present = [c for c in cols if c in df.columns]
-    asc = [F.col(o).asc() for o in order]
-    desc = [F.col(o).desc() for o in order]
-    w_up = _station_window(keys, asc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_down = _station_window(keys, desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos = "__pos"
-    out = df.withColumn(pos, F.row_number().over(_station_window(keys, asc)))
+    out = df.withColumn(pos, F.row_number().over(_station_window(keys, [F.col(o).asc() for o in order])))
+    # Both running windows order by the row position, a total order: exact
+    # repeats tie on (date, seq), and the nearest known copy must win.
+    w_up = _station_window(keys, [F.col(pos).asc()]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_down = _station_window(keys, [F.col(pos).desc()]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = {
         f"__prev_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(w_up)
         for c in present

@@ -279,3 +279,23 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Models ------------------------------------------------------------------------
+
+
+def next_month_temperature_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of next month's zone temperature from the 12 preceding months, with the split of each sample."""
+    from zonalyst.operators.models import next_month_temperature_model as fit_predict
+
+    cleaned = weather.cleaned_daily(spark, tables_dir)
+    sequences = features.training_sequences(rollup.monthly_zone_climate(cleaned))
+    return fit_predict(sequences)
+
+
+def crop_yield_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of zone crop yield from the yearly feature table, with the split of each row."""
+    from zonalyst.operators.models import crop_yield_model as fit_predict
+
+    table, _ = build_datasets(spark, tables_dir, run_folder(spark, "datasets"))
+    return fit_predict(table)

@@ -17,10 +17,15 @@ FIELDS = ("year", "month", "decimal_date", "average", "de_seasonalized", "ndays"
 _INT = r"^[+-]?\d+$"
 
 
+def _stripped(line: Column) -> Column:
+    # Spark's trim() strips spaces only; lines may also start or end with tabs.
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
-    text = F.trim(F.col("line"))
+    text = _stripped(F.col("line"))
     kept = lines.filter((F.length(text) > 0) & ~text.startswith("#"))
-    return kept.select("line_no", F.split(F.trim(F.col("line")), r"\s+").alias("__f"))
+    return kept.select("line_no", F.split(_stripped(F.col("line")), r"\s+").alias("__f"))
 
 
 def _field(i: int) -> Column:

@@ -65,16 +65,15 @@ def read_zone_files(
     suffix: str = "_raw",
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Read every ``<zone><suffix>.<fmt>`` file of ``folder``; zone comes from the file name.
+    """Read every ``<zone><suffix>.<fmt>`` file (or folder of part files) in ``folder``; zone comes from the name.
 
-    All files are read by one scan; the zone is taken from each row's source
-    file through the hidden ``_metadata.file_name`` column, so no per-file
-    loop runs on the driver. Fails when the folder holds no such file.
+    All files are read by one scan; each row's zone is taken from its
+    source path through the hidden ``_metadata.file_path`` column, so no
+    per-file loop runs on the driver. Fails when the folder holds no such
+    file.
     """
     pattern = os.path.join(folder, f"*{suffix}.{fmt}")
-    body = schema if "zone" not in schema.fieldNames() else T.StructType(
-        [f for f in schema.fields if f.name != "zone"]
-    )
+    body = T.StructType([f for f in schema.fields if f.name != "zone"])
     reader = spark.read.schema(body)
     if fmt == "csv":
         reader = reader.option("header", True)
@@ -82,7 +81,7 @@ def read_zone_files(
         df = reader.format(fmt).load(pattern)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no *{suffix}.{fmt} files in {folder}") from exc
-    zone = F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*){suffix}\.{fmt}$", 1)
+    zone = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+){suffix}\.{fmt}(/|$)", 1)
     return df.select(zone.alias("zone"), *[F.col(c) for c in body.fieldNames()])
 
 
