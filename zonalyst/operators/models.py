@@ -41,7 +41,7 @@ def next_month_temperature_model(sequences: DataFrame, test_from: str = "2016-01
 
     ``sequences`` holds (zone, target_month, features, target) samples. The
     12 × 2 window is flattened to 24 inputs plus the target's calendar month
-    (as a one-hot season signal). Samples with a target before ``test_from``
+    and the zone (one-hot: a seasonal signal and a per-zone level). Samples with a target before ``test_from``
     train the model; the rest are held out.
     """
     flat = sequences.select(
@@ -62,10 +62,10 @@ def next_month_temperature_model(sequences: DataFrame, test_from: str = "2016-01
         inputs,
         "target",
         extra_stages=[
-            StringIndexer(inputCol="__moy", outputCol="__moy_i", handleInvalid="keep"),
-            OneHotEncoder(inputCol="__moy_i", outputCol="__moy_v", handleInvalid="keep"),
+            StringIndexer(inputCols=["__moy", "zone"], outputCols=["__moy_i", "__zone_i"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["__moy_i", "__zone_i"], outputCols=["__moy_v", "__zone_v"], handleInvalid="keep"),
         ],
-        extra_vectors=["__moy_v"],
+        extra_vectors=["__moy_v", "__zone_v"],
     )
     model = pipeline.fit(train)
     return model.transform(flat).select("zone", "target_month", "target", "prediction", "split")
