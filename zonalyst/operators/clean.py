@@ -96,10 +96,14 @@ def interpolate_gaps(
     """
     present = [c for c in cols if c in df.columns]
     pos = "__pos"
-    out = df.withColumn(pos, F.row_number().over(_station_window(keys, [F.col(o).asc() for o in order])))
-    # Both running windows order by the row position, a total order: exact
-    # repeats tie on (date, seq), and the nearest known copy must win.
-    w_up = _station_window(keys, [F.col(pos).asc()]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_pos = _station_window(keys, [F.col(o).asc() for o in order])
+    out = df.withColumn(pos, F.row_number().over(w_pos))
+    # The forward running window uses the very ordering that numbered the
+    # rows, so it runs on the same sorted data (no second sort) and sees rows
+    # in position order. The backward one orders by the position itself, a
+    # total order: exact repeats tie on (date, seq), and the nearest known
+    # copy must win.
+    w_up = w_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_down = _station_window(keys, [F.col(pos).desc()]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = {
         f"__prev_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(w_up)

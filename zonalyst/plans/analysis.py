@@ -19,28 +19,34 @@ from pyspark.sql import functions as F
 from zonalyst.operators import anomalies, extremes, reports, rollup, scoring, trends
 from zonalyst.plans import weather
 from zonalyst.plans.processing import run_processing
-from zonalyst.plans.storage import run_folder
+from zonalyst.plans.storage import run_folder, shared_root
 from zonalyst.schemas import ANNUAL_STATS, CLEAN_DAILY, ZONE_ADVICE
 from zonalyst.sources.tables import read_table, write_by_zone, write_report, write_table
 
 # Query building blocks -------------------------------------------------------
+#
+# Every analysis branch starts from the station-year table. It holds one row
+# per station and year, so it is computed once per query and checkpointed
+# (reliably, in the session's shared checkpoint folder): the branches then
+# share it instead of each re-deriving the cleaned daily lineage, and a lost
+# executor recomputes from the checkpoint.
 
 
-def _trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    annual = weather.annual_rows(spark, tables_dir)
-    return trends.linear_trends(annual, rollup.zone_yearly(annual))
+def _annual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_root(spark)
+    return weather.annual_rows(spark, tables_dir).checkpoint(eager=True)
 
 
-def _anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.baseline_anomalies(weather.annual_rows(spark, tables_dir))
+def _trends(annual: DataFrame) -> DataFrame:
+    return trends.linear_trends(annual, rollup.zone_yearly(annual))
 
 
-def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.anomaly_summary(_anomalies(spark, tables_dir))
+def _summary(annual: DataFrame) -> DataFrame:
+    return anomalies.anomaly_summary(anomalies.baseline_anomalies(annual))
 
 
-def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scoring.vulnerability_scores(_trends(spark, tables_dir), _summary(spark, tables_dir))
+def _scores(annual: DataFrame) -> DataFrame:
+    return scoring.vulnerability_scores(_trends(annual), _summary(annual))
 
 
 def _indices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,23 +58,23 @@ def _indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone least-squares trends of yearly temperature and rain with p-values and classes."""
-    return _trends(spark, tables_dir)
+    return _trends(_annual(spark, tables_dir))
 
 
 def recent_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone mean yearly temperature and rain over the last eleven years of its series."""
-    return trends.recent_means(weather.yearly_rows(spark, tables_dir))
+    return trends.recent_means(rollup.zone_yearly(_annual(spark, tables_dir)))
 
 
 def mann_kendall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone Mann-Kendall trend test of yearly temperature and rain."""
-    annual = weather.annual_rows(spark, tables_dir)
+    annual = _annual(spark, tables_dir)
     return trends.mann_kendall(annual, rollup.zone_yearly(annual))
 
 
 def trend_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted temperature at each zone's first and last year."""
-    return trends.trend_endpoints(_trends(spark, tables_dir))
+    return trends.trend_endpoints(_trends(_annual(spark, tables_dir)))
 
 
 # Anomalies -------------------------------------------------------------------
@@ -76,12 +82,12 @@ def trend_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station-year against its zone's 1991-2020 baseline, with classes."""
-    return _anomalies(spark, tables_dir).drop("baseline_temp", "baseline_rain")
+    return anomalies.baseline_anomalies(_annual(spark, tables_dir)).drop("baseline_temp", "baseline_rain")
 
 
 def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone baselines, extreme-year counts and mean anomalies."""
-    return _summary(spark, tables_dir)
+    return _summary(_annual(spark, tables_dir))
 
 
 # Scores and rankings -----------------------------------------------------------
@@ -89,27 +95,27 @@ def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vulnerability_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone capped risk indicators, weighted score and class."""
-    return _scores(spark, tables_dir)
+    return _scores(_annual(spark, tables_dir))
 
 
 def vulnerability_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone × measure long table of the score and three indicators."""
-    return scoring.vulnerability_matrix(_scores(spark, tables_dir))
+    return scoring.vulnerability_matrix(_scores(_annual(spark, tables_dir)))
 
 
 def rank_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones ordered by vulnerability score with their rank."""
-    return scoring.rank_zones(_scores(spark, tables_dir))
+    return scoring.rank_zones(_scores(_annual(spark, tables_dir)))
 
 
 def extreme_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most and least vulnerable zone."""
-    return scoring.extreme_zones(_scores(spark, tables_dir))
+    return scoring.extreme_zones(_scores(_annual(spark, tables_dir)))
 
 
 def top_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top zone's indicators in percent, in long form."""
-    return scoring.top_risk_profile(_scores(spark, tables_dir))
+    return scoring.top_risk_profile(_scores(_annual(spark, tables_dir)))
 
 
 # Reports ---------------------------------------------------------------------
@@ -117,27 +123,32 @@ def top_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of warming and drying zones, mean trends and the extreme zones, in one row."""
-    return reports.key_findings(_trends(spark, tables_dir), _scores(spark, tables_dir))
+    annual = _annual(spark, tables_dir)
+    return reports.key_findings(_trends(annual), _scores(annual))
 
 
 def zone_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trend zone with formatted trends, significance and its score and class."""
-    return reports.zone_insights(_trends(spark, tables_dir), _scores(spark, tables_dir))
+    annual = _annual(spark, tables_dir)
+    return reports.zone_insights(_trends(annual), _scores(annual))
 
 
 def zone_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard table of every scored zone, highest score first."""
-    return reports.zone_scorecard(_scores(spark, tables_dir), _trends(spark, tables_dir))
+    annual = _annual(spark, tables_dir)
+    return reports.zone_scorecard(_scores(annual), _trends(annual))
 
 
 def zone_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report table of zones with both trends and scores."""
-    return reports.zone_comparison(_trends(spark, tables_dir), _scores(spark, tables_dir))
+    annual = _annual(spark, tables_dir)
+    return reports.zone_comparison(_trends(annual), _scores(annual))
 
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone insights with advice and key-finding totals; the nested report is written as JSON."""
-    t, s = _trends(spark, tables_dir), _scores(spark, tables_dir)
+    annual = _annual(spark, tables_dir)
+    t, s = _trends(annual), _scores(annual)
     advice = read_table(spark, tables_dir, "zone_advice")
     rows = reports.analysis_report(t, s, advice)
     folder = run_folder(spark, "analysis_report")
