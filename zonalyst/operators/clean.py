@@ -146,6 +146,60 @@ def fill_with_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.drop(*[f"__mean_{c}" for c in present])
 
 
+def means_after_interpolation(
+    df: DataFrame,
+    cols: Sequence[str] = MEASURES,
+    plain: Sequence[str] = COORDINATES,
+    keys: Sequence[str] = STATION_KEY,
+    order: Sequence[str] = ("date", "seq"),
+) -> DataFrame:
+    """One row: the mean of each of ``cols`` as :func:`interpolate_gaps` would fill it, and of ``plain`` as is.
+
+    The interpolated rows are never built. A gap of k nulls between known
+    values vp and vn sums to k·(vp + vn)/2, so each known row, seeing only
+    the known point before it (a running window over the ascending order),
+    adds its value plus the gap that ends on it; the nulls after a station's
+    last known value add that value once each. Per-station sums combine in a
+    station aggregate on the existing (zone, city) partitioning, then in a
+    partial plus final global aggregate: one sort of the rows instead of the
+    two that the interpolation itself needs. Columns named ``__mean_<c>``.
+    """
+    present = [c for c in cols if c in df.columns]
+    pos = "__pos"
+    w = _station_window(keys, [F.col(o).asc() for o in order])
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn(pos, F.row_number().over(w))
+    rows = rows.withColumns(
+        {
+            f"__before_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(before)
+            for c in present
+        }
+    )
+    station_aggs = [F.max(pos).alias("__last_pos")]
+    for c in present:
+        prev = F.col(f"__before_{c}")
+        gap = (F.col(pos) - prev["p"] - 1).cast("double")
+        known = F.col(c).isNotNull()
+        station_aggs += [
+            F.sum(F.when(known, F.col(c) + F.coalesce(gap * (prev["v"] + F.col(c)) / 2.0, F.lit(0.0)))).alias(f"__s_{c}"),
+            F.sum(F.when(known, F.lit(1) + F.coalesce(gap, F.lit(0.0)))).alias(f"__n_{c}"),
+            F.max(F.when(known, F.col(pos))).alias(f"__lp_{c}"),
+            F.max_by(F.col(c), F.when(known, F.col(pos))).alias(f"__lv_{c}"),
+        ]
+    for c in plain:
+        station_aggs += [F.sum(c).alias(f"__s_{c}"), F.count(c).cast("double").alias(f"__n_{c}")]
+    stations = rows.groupBy(*keys).agg(*station_aggs)
+    totals = []
+    for c in present:
+        trailing = (F.col("__last_pos") - F.col(f"__lp_{c}")).cast("double")
+        total_s = F.col(f"__s_{c}") + F.coalesce(trailing * F.col(f"__lv_{c}"), F.lit(0.0))
+        total_n = F.col(f"__n_{c}") + F.coalesce(trailing, F.lit(0.0))
+        totals.append((F.sum(total_s) / F.sum(total_n)).alias(f"__mean_{c}"))
+    for c in plain:
+        totals.append((F.sum(f"__s_{c}") / F.sum(f"__n_{c}")).alias(f"__mean_{c}"))
+    return stations.agg(*totals)
+
+
 def dedupe_first(
     df: DataFrame,
     keys: Sequence[str] = ("zone", "city", "date"),
@@ -220,7 +274,9 @@ def clean_daily(
 
     The first-of-day flag is computed in the same ascending window as the
     interpolation (the first row of a date in (date, seq) order has the
-    smallest seq), so the whole chain runs on one exchange by station.
+    smallest seq), so the whole chain runs on one exchange by station. The
+    fill means come from :func:`means_after_interpolation`, a one-row
+    aggregate that reads the same exchange and is broadcast.
     """
     require_columns(df, ["zone", "city", "date", "seq", *COORDINATES], "daily weather")
     base = nullify_sentinel(df, (*COORDINATES, *measures), sentinel)
@@ -232,7 +288,13 @@ def clean_daily(
         "__first_of_day", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
     )
     interpolated = interpolate_gaps(base, measures)
-    filled = fill_with_mean(interpolated, (*measures, *COORDINATES))
+    means = means_after_interpolation(base.drop("__first_of_day"), measures, COORDINATES)
+    fill = (*measures, *COORDINATES)
+    filled = (
+        interpolated.crossJoin(F.broadcast(means))
+        .withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in fill})
+        .drop(*[f"__mean_{c}" for c in fill])
+    )
     kept = filled.filter(F.col("__first_of_day"))
     out = add_season(add_calendar(kept))
     return out.select(*CLEAN_COLUMNS)

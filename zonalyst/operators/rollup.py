@@ -75,12 +75,10 @@ def annual_stats(monthly: DataFrame, with_anomalies: bool = True) -> DataFrame:
 def global_anomalies(annual: DataFrame) -> DataFrame:
     """Annual temperature and rain minus their means over all rows of all zones.
 
-    The station-year rows are first exchanged by (zone, city, year) (a small
-    shuffle: one row per station and year). Both the one-row mean and the rows it is
-    joined to then read that same exchange, which Spark reuses, so the daily
-    lineage below it runs once instead of once per branch.
+    The means are a one-row aggregate broadcast to every row. Both branches
+    read ``annual``, so callers pass a materialised table (a checkpoint or a
+    written table) when ``annual`` stands on a long lineage.
     """
-    annual = annual.repartition("zone", "city", "year")
     means = annual.agg(
         F.avg("temperature_mean_mean").alias("__t"), F.avg("precipitation_sum_total").alias("__p")
     )

@@ -19,22 +19,21 @@ from pyspark.sql import functions as F
 from zonalyst.operators import anomalies, extremes, reports, rollup, scoring, trends
 from zonalyst.plans import weather
 from zonalyst.plans.processing import run_processing
-from zonalyst.plans.storage import run_folder, shared_root
+from zonalyst.plans.storage import run_folder
 from zonalyst.schemas import ANNUAL_STATS, CLEAN_DAILY, ZONE_ADVICE
 from zonalyst.sources.tables import read_table, write_by_zone, write_report, write_table
 
 # Query building blocks -------------------------------------------------------
 #
 # Every analysis branch starts from the station-year table. It holds one row
-# per station and year, so it is computed once per query and checkpointed
-# (reliably, in the session's shared checkpoint folder): the branches then
-# share it instead of each re-deriving the cleaned daily lineage, and a lost
-# executor recomputes from the checkpoint.
+# per station and year and stands on a checkpoint (reliable, in the session's
+# shared checkpoint folder): the branches share it instead of each
+# re-deriving the cleaned daily lineage, and a lost executor recomputes from
+# the checkpoint.
 
 
 def _annual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shared_root(spark)
-    return weather.annual_rows(spark, tables_dir).checkpoint(eager=True)
+    return weather.annual_rows(spark, tables_dir)
 
 
 def _trends(annual: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonalyst.operators import clean, rollup
 from zonalyst.schemas import MEASURES
 from zonalyst.sources.tables import read_table, write_by_zone, write_table
-from zonalyst.plans.storage import run_folder
+from zonalyst.plans.storage import run_folder, shared_root
 from zonalyst.streaming.keyed import merge_keyed, read_keyed
 
 RAW_COLUMNS = (
@@ -46,7 +46,17 @@ def monthly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annual_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup.annual_stats(monthly_rows(spark, tables_dir))
+    """Station-year statistics with anomalies against the all-station means.
+
+    The station-year aggregate (one row per station and year) is
+    checkpointed in the session's shared folder before the means are taken:
+    the means and the rows they are subtracted from then both read it, so
+    the daily lineage below (cleaning, monthly roll-up) runs once, and a lost
+    executor recomputes from the checkpoint rather than from the raw rows.
+    """
+    shared_root(spark)
+    annual = rollup.annual_stats(monthly_rows(spark, tables_dir), with_anomalies=False)
+    return rollup.global_anomalies(annual.checkpoint(eager=True))
 
 
 def yearly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
