@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalyst.functions.classify import rain_anomaly_class, temperature_anomaly_class
+from zonalyst.functions.scalar import one_row
 
 
 def baseline_anomalies(annual: DataFrame, start: int = 1991, end: int = 2020) -> DataFrame:
@@ -80,12 +81,12 @@ def anomaly_summary(anomalies: DataFrame, heat_above: float = 1.5, dry_below: fl
 def co2_anomaly(monthly: DataFrame, start: int = 1981, end: int = 2010, value: str = "average") -> DataFrame:
     """Monthly CO2 minus its mean over the years ``start``-``end``.
 
-    The baseline is a one-row aggregate broadcast to every month; every
+    The baseline is a one-row aggregate read as a scalar subquery; every
     anomaly is null when no month falls in the baseline.
     """
-    base = monthly.filter(F.col("year").between(start, end)).agg(F.avg(value).alias("baseline"))
-    return monthly.crossJoin(F.broadcast(base)).select(
-        "date", F.col(value).alias("average"), "baseline", (F.col(value) - F.col("baseline")).alias("co2_anomaly")
+    base = one_row(monthly.filter(F.col("year").between(start, end)).agg(F.avg(value).alias("baseline")))["baseline"]
+    return monthly.select(
+        "date", F.col(value).alias("average"), base.alias("baseline"), (F.col(value) - base).alias("co2_anomaly")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalyst.functions.classify import season
+from zonalyst.functions.scalar import one_row
 from zonalyst.schemas import COORDINATES, MEASURES, STATION_KEY, require_columns
 
 SENTINEL = -999.0
@@ -133,17 +134,15 @@ def interpolate_gaps(
 def fill_with_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls of each column with that column's mean over the whole table.
 
-    The means are one aggregate row; it is broadcast (its size is fixed at
-    one row) and joined to every row, so the fill needs no driver round trip.
-    A column with no value stays null.
+    The means are one aggregate row, read as a scalar subquery: Spark runs
+    it once as a partial plus final aggregate and hands the value to every
+    task, with no join. A column with no value stays null.
     """
     present = [c for c in cols if c in df.columns]
     if not present:
         return df
-    means = df.agg(*[F.avg(c).alias(f"__mean_{c}") for c in present])
-    out = df.crossJoin(F.broadcast(means))
-    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in present})
-    return out.drop(*[f"__mean_{c}" for c in present])
+    means = one_row(df.agg(*[F.avg(c).alias(c) for c in present]))
+    return df.withColumns({c: F.coalesce(F.col(c), means[c]) for c in present})
 
 
 def means_after_interpolation(
@@ -276,7 +275,7 @@ def clean_daily(
     interpolation (the first row of a date in (date, seq) order has the
     smallest seq), so the whole chain runs on one exchange by station. The
     fill means come from :func:`means_after_interpolation`, a one-row
-    aggregate that reads the same exchange and is broadcast.
+    aggregate that reads the same exchange, used as a scalar subquery.
     """
     require_columns(df, ["zone", "city", "date", "seq", *COORDINATES], "daily weather")
     base = nullify_sentinel(df, (*COORDINATES, *measures), sentinel)
@@ -288,13 +287,9 @@ def clean_daily(
         "__first_of_day", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
     )
     interpolated = interpolate_gaps(base, measures)
-    means = means_after_interpolation(base.drop("__first_of_day"), measures, COORDINATES)
+    means = one_row(means_after_interpolation(base.drop("__first_of_day"), measures, COORDINATES))
     fill = (*measures, *COORDINATES)
-    filled = (
-        interpolated.crossJoin(F.broadcast(means))
-        .withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in fill})
-        .drop(*[f"__mean_{c}" for c in fill])
-    )
+    filled = interpolated.withColumns({c: F.coalesce(F.col(c), means[f"__mean_{c}"]) for c in fill})
     kept = filled.filter(F.col("__first_of_day"))
     out = add_season(add_calendar(kept))
     return out.select(*CLEAN_COLUMNS)

@@ -1,7 +1,7 @@
 """Report tables: processing summary, key findings, zone insights, scorecard and comparison.
 
 Each report is a join of per-zone tables (one row per zone) with, where a
-report has totals, a one-row aggregate broadcast onto every zone row. Nested
+report has totals, a one-row aggregate read as a scalar subquery on every zone row. Nested
 JSON forms of the reports are built with ``struct`` and
 ``map_from_entries(collect_list(...))`` over the zone rows, whose number is
 bounded by the zone count.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonalyst.functions.scalar import one_row
 from zonalyst.functions.text import display_name, fixed
 from zonalyst.operators.scoring import extreme_zones, rank_zones
 
@@ -29,12 +30,13 @@ def processing_report(zone_stats: DataFrame) -> DataFrame:
         F.sum("records").alias("total_records"),
         F.concat_ws("-", F.min("start_year").cast("string"), F.max("end_year").cast("string")).alias("time_period"),
     )
-    return zone_stats.crossJoin(F.broadcast(totals)).select(
+    t = one_row(totals)
+    return zone_stats.select(
         "zone",
-        "zones_processed",
-        "total_cities",
-        "total_records",
-        "time_period",
+        t["zones_processed"].alias("zones_processed"),
+        t["total_cities"].alias("total_cities"),
+        t["total_records"].alias("total_records"),
+        t["time_period"].alias("time_period"),
         "cities",
         "records",
         F.round("avg_temperature", 2).alias("avg_temperature"),
@@ -71,7 +73,8 @@ def key_findings(trends: DataFrame, scores: DataFrame, warming_above: float = 0.
         F.round(F.avg("temp_trend_per_decade"), 3).alias("avg_temp_increase"),
         F.round(F.avg("rain_trend_per_decade"), 1).alias("avg_rain_change"),
     )
-    return counts.crossJoin(extreme_zones(scores))
+    extremes = one_row(extreme_zones(scores))
+    return counts.select("*", *[extremes[c].alias(c) for c in ("most_vulnerable_zone", "least_vulnerable_zone")])
 
 
 def zone_insights(trends: DataFrame, scores: DataFrame) -> DataFrame:
@@ -95,7 +98,8 @@ def analysis_report(trends: DataFrame, scores: DataFrame, advice: DataFrame) ->
     )
     insights = zone_insights(trends, scores)
     with_advice = insights.join(advice.select("zone", "advice"), "zone", "left")
-    return with_advice.crossJoin(F.broadcast(findings))
+    f = one_row(findings)
+    return with_advice.select("*", *[f[c].alias(c) for c in findings.columns])
 
 
 def analysis_report_document(report_rows: DataFrame, findings: DataFrame, generated_at: Column) -> DataFrame:
@@ -114,7 +118,13 @@ def analysis_report_document(report_rows: DataFrame, findings: DataFrame, genera
             F.collect_list(F.when(F.col("advice").isNotNull(), F.struct("zone", "advice")))
         ).alias("recommendations"),
     )
-    return findings.select(generated_at.alias("generated_at"), F.struct(*findings.columns).alias("key_findings")).crossJoin(per_zone)
+    zones = one_row(per_zone)
+    return findings.select(
+        generated_at.alias("generated_at"),
+        F.struct(*findings.columns).alias("key_findings"),
+        zones["zone_insights"].alias("zone_insights"),
+        zones["recommendations"].alias("recommendations"),
+    )
 
 
 def zone_scorecard(scores: DataFrame, trends: DataFrame) -> DataFrame:

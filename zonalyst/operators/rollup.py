@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonalyst.functions.scalar import one_row
+
 _D = "double"
 
 
@@ -49,7 +51,7 @@ def annual_stats(monthly: DataFrame, with_anomalies: bool = True) -> DataFrame:
 
     With ``with_anomalies``, adds ``temperature_anomaly`` and
     ``precipitation_anomaly`` against the mean over all output rows; that
-    mean is a one-row aggregate broadcast to every row.
+    mean is a one-row aggregate read as a scalar subquery.
     """
     tm, ps = F.col("temperature_mean"), F.col("precipitation_sum")
     annual = monthly.groupBy("zone", "city", "year").agg(
@@ -75,18 +77,17 @@ def annual_stats(monthly: DataFrame, with_anomalies: bool = True) -> DataFrame:
 def global_anomalies(annual: DataFrame) -> DataFrame:
     """Annual temperature and rain minus their means over all rows of all zones.
 
-    The means are a one-row aggregate broadcast to every row. Both branches
-    read ``annual``, so callers pass a materialised table (a checkpoint or a
-    written table) when ``annual`` stands on a long lineage.
+    The means are a one-row aggregate read as a scalar subquery. Both the
+    subquery and the rows read ``annual``, so callers pass a materialised
+    table (a checkpoint or a written table) when ``annual`` stands on a long
+    lineage.
     """
-    means = annual.agg(
-        F.avg("temperature_mean_mean").alias("__t"), F.avg("precipitation_sum_total").alias("__p")
-    )
-    return (
-        annual.crossJoin(F.broadcast(means))
-        .withColumn("temperature_anomaly", F.col("temperature_mean_mean") - F.col("__t"))
-        .withColumn("precipitation_anomaly", F.col("precipitation_sum_total") - F.col("__p"))
-        .drop("__t", "__p")
+    means = one_row(annual.agg(F.avg("temperature_mean_mean").alias("t"), F.avg("precipitation_sum_total").alias("p")))
+    return annual.withColumns(
+        {
+            "temperature_anomaly": F.col("temperature_mean_mean") - means["t"],
+            "precipitation_anomaly": F.col("precipitation_sum_total") - means["p"],
+        }
     )
 
 
