@@ -20,7 +20,7 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
