@@ -37,7 +37,11 @@ def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
         out.append(tuple(_normal(v) for v in rec))
 
     def key(row):
-        return tuple((v is None, round(v, 6) if isinstance(v, float) else (str(v) if v is not None else "")) for v in row)
+        return tuple(
+            (v is None, "", round(float(v), 6)) if isinstance(v, (int, float)) and not isinstance(v, bool)
+            else (v is None, str(v) if v is not None else "", 0.0)
+            for v in row
+        )
 
     return sorted(out, key=key)
 
