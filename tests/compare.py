@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,7 +21,9 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_normal(e) for e in list(v))
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -55,10 +58,16 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-6, abs_to
     a, b = _rows(got, columns), _rows(expected, columns)
     for ra, rb in zip(a, b):
         for col, x, y in zip(columns, ra, rb):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, f"{col}: {x} vs {y} in {ra} / {rb}"
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), f"{col}: {x} vs {y} in {ra} / {rb}"
-            else:
-                assert x == y, f"{col}: {x!r} vs {y!r} in {ra} / {rb}"
+            assert _same(x, y, rel, abs_tol), f"{col}: {x!r} vs {y!r} in {ra} / {rb}"
+
+
+def _same(x, y, rel: float, abs_tol: float) -> bool:
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        return isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y) and all(
+            _same(p, q, rel, abs_tol) for p, q in zip(x, y)
+        )
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    return x == y
