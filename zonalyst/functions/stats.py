@@ -73,8 +73,14 @@ def normal_two_sided_p(z: Column) -> Column:
 
 
 def round_half_away(c: Column, places: int) -> Column:
-    """Round half away from zero (Spark's ``round``) to ``places`` decimals."""
-    return F.round(c, places)
+    """Round half away from zero to ``places`` decimals, as the exact decimal value would round.
+
+    Sums and means of values written with a few decimals carry binary noise
+    (an exact 421.165 may arrive as 421.16499999999996), so the value is
+    first rounded to 9 places, which removes that noise, and then to
+    ``places`` with Spark's half-away-from-zero ``round``.
+    """
+    return F.round(F.round(c, 9), places)
 
 
 def ols_fit(y: str, x: str, prefix: str) -> list[Column]:

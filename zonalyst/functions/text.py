@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonalyst.functions.stats import round_half_away
+
 
 def normalize_zone(name: Column) -> Column:
     """Canonical zone key: trimmed, lower case, runs of spaces or underscores as one ``_``.
@@ -25,6 +27,6 @@ def fixed(value: Column, places: int, signed: bool = False) -> Column:
 
     ``signed`` adds an explicit ``+`` to non-negative values. Null stays null.
     """
-    rounded = F.round(value, places)
+    rounded = round_half_away(value, places)
     fmt = f"%{'+' if signed else ''}.{places}f"
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(F.format_string(fmt, rounded))

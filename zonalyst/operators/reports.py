@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalyst.functions.scalar import one_row
+from zonalyst.functions.stats import round_half_away
 from zonalyst.functions.text import display_name, fixed
 from zonalyst.operators.scoring import extreme_zones, rank_zones
 
@@ -39,10 +40,10 @@ def processing_report(zone_stats: DataFrame) -> DataFrame:
         t["time_period"].alias("time_period"),
         "cities",
         "records",
-        F.round("avg_temperature", 2).alias("avg_temperature"),
-        F.round("avg_precipitation", 2).alias("avg_precipitation"),
-        F.round("temp_trend_per_decade", 3).alias("temp_trend_per_decade"),
-        F.round("rain_trend_per_decade", 1).alias("rain_trend_per_decade"),
+        round_half_away(F.col("avg_temperature"), 2).alias("avg_temperature"),
+        round_half_away(F.col("avg_precipitation"), 2).alias("avg_precipitation"),
+        round_half_away(F.col("temp_trend_per_decade"), 3).alias("temp_trend_per_decade"),
+        round_half_away(F.col("rain_trend_per_decade"), 1).alias("rain_trend_per_decade"),
     )
 
 
@@ -70,8 +71,8 @@ def key_findings(trends: DataFrame, scores: DataFrame, warming_above: float = 0.
         F.count(F.lit(1)).alias("zones_analyzed"),
         F.count_if(F.col("temp_trend_per_decade") > warming_above).alias("zones_warming"),
         F.count_if(F.col("rain_trend_per_decade") < 0).alias("zones_drying"),
-        F.round(F.avg("temp_trend_per_decade"), 3).alias("avg_temp_increase"),
-        F.round(F.avg("rain_trend_per_decade"), 1).alias("avg_rain_change"),
+        round_half_away(F.avg("temp_trend_per_decade"), 3).alias("avg_temp_increase"),
+        round_half_away(F.avg("rain_trend_per_decade"), 1).alias("avg_rain_change"),
     )
     extremes = one_row(extreme_zones(scores))
     return counts.select("*", *[extremes[c].alias(c) for c in ("most_vulnerable_zone", "least_vulnerable_zone")])

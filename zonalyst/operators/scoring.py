@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalyst.functions.classify import vulnerability_class
+from zonalyst.functions.stats import round_half_away
 
 # Indicator name -> (input column, cap, weight); each indicator is min(|input| / cap, 1).
 INDICATORS = {
@@ -65,7 +66,7 @@ def vulnerability_scores(trends: DataFrame, summary: DataFrame, indicators=INDIC
     scored = ind.withColumn("__raw", raw)
     return scored.select(
         "zone",
-        F.round("__raw", 1).alias("vulnerability_score"),
+        round_half_away(F.col("__raw"), 1).alias("vulnerability_score"),
         vulnerability_class(F.col("__raw")).alias("vulnerability_class"),
         *indicators.keys(),
     )
@@ -86,7 +87,7 @@ def rank_zones(scores: DataFrame, k: int | None = None) -> DataFrame:
 
 def extreme_zones(scores: DataFrame) -> DataFrame:
     """The most and least vulnerable zone by rounded score; ties go to the alphabetically first zone."""
-    s = F.round("vulnerability_score", 1)
+    s = round_half_away(F.col("vulnerability_score"), 1)
     scored = scores.filter(F.col("vulnerability_score").isNotNull())
     # A global aggregate yields exactly one row, with nulls when nothing is scored.
     return scored.agg(

@@ -3,8 +3,8 @@
 SELECT count(*) AS zones_analyzed,
   count(*) FILTER (WHERE temp_slope * 10 > 0.2) AS zones_warming,
   count(*) FILTER (WHERE rain_slope * 10 < 0) AS zones_drying,
-  round(avg(temp_slope * 10), 3) AS avg_temp_increase,
-  round(avg(rain_slope * 10), 1) AS avg_rain_change,
+  round(avg(temp_slope * 10)::DECIMAL(38, 9), 3)::DOUBLE AS avg_temp_increase,
+  round(avg(rain_slope * 10)::DECIMAL(38, 9), 1)::DOUBLE AS avg_rain_change,
   any_value(e.most_vulnerable_zone) AS most_vulnerable_zone,
   any_value(e.least_vulnerable_zone) AS least_vulnerable_zone
 FROM {{trend_fits}} CROSS JOIN {{extreme_zones}} e

@@ -18,7 +18,7 @@ s AS (
       + (CASE WHEN temp_var IS NULL THEN 0 ELSE 0.1 END), 0) AS score
   FROM i
 )
-SELECT zone, round(score, 1) AS vulnerability_score,
+SELECT zone, round(score::DECIMAL(38, 9), 1)::DOUBLE AS vulnerability_score,
   CASE WHEN score IS NULL THEN NULL WHEN score >= 70 THEN 'Very High' WHEN score >= 50 THEN 'High'
        WHEN score >= 30 THEN 'Moderate' ELSE 'Low' END AS vulnerability_class,
   temp_trend, rain_trend, heat_freq, dry_freq, temp_var
