@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalyst.llm import exact_copies, fragments, sharding, token_files, token_lengths
+from zonalyst.llm import exact_copies, fragments, near_copies, sharding, token_files, token_lengths
 from zonalyst.llm.rows import documents
 from zonalyst.plans.storage import run_folder
 
@@ -47,3 +47,8 @@ def token_length_histogram(spark: SparkSession, tables: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document: token count and digests of ids and text."""
     return fragments.round_trip(documents(spark, tables), tokenizer_file())
+
+
+def near_copy_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents linked by sharing at least 90% of their three-word shingles."""
+    return near_copies.near_copy_components(documents(spark, tables), words=3, percent=90)

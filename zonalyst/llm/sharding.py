@@ -85,7 +85,7 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> None:
     cuts = F.array(*(F.lit(b).cast("long") for b in boundaries(entries, shards)))
 
     def shard(k):
-        return F.size(F.filter(cuts, lambda b: b < k)) if shards > 1 else F.lit(0)
+        return F.size(F.filter(cuts, lambda b: b <= k)) if shards > 1 else F.lit(0)
 
     counts = entries.groupBy(shard(F.col("key")).alias("shard"), "stripe").count()
     before = np.zeros((shards, STRIPES), dtype=np.int64)
