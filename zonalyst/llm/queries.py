@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalyst.llm import exact_copies, fragments, near_copies, sharding, token_files, token_lengths
+from zonalyst.llm import exact_copies, fragments, near_copies, passages, sharding, token_files, token_lengths
 from zonalyst.llm.rows import documents
 from zonalyst.plans.storage import run_folder
 
@@ -52,3 +52,9 @@ def encoding_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents linked by sharing at least 90% of their three-word shingles."""
     return near_copies.near_copy_components(documents(spark, tables), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What removing every repeated passage of 400 bytes takes from each document."""
+    cut = passages.without_repeats(documents(spark, tables), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
