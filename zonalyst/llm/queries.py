@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalyst.llm import exact_copies, fragments, near_copies, passages, sharding, token_files, token_lengths
+from zonalyst.llm import benchmark_leaks as leaks
+from zonalyst.llm import exact_copies, fragments, language, near_copies, passages, sharding, token_files, token_lengths, toxicity
 from zonalyst.llm.rows import documents
 from zonalyst.plans.storage import run_folder
 
@@ -58,3 +59,28 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What removing every repeated passage of 400 bytes takes from each document."""
     cut = passages.without_repeats(documents(spark, tables), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, by checksum of doc_id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, by a model fitted to the labelled documents."""
+    docs, labels = documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    model = toxicity.train(docs, labels.where(~_held_out()))
+    found = toxicity.scores(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items that stand in documents, with up to ten edits per hundred characters."""
+    return leaks.benchmark_matches(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, by a network trained on documents whose language is known."""
+    docs = documents(spark, tables)
+    found = language.predict(docs, language.train(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
