@@ -11,6 +11,7 @@ programming, one column of the distance table in a few operations on whole numbe
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,6 +109,16 @@ class Searcher:
         return edits, max(0, stop - len(item)), stop
 
 
+def _searches(benchmark: DataFrame):
+    """The benchmark as broadcast blocks of bounded size."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK_CHARS + 1
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits_percent: int = 10) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits``, ``start`` and ``stop`` of every benchmark item in every whole text.
 
@@ -116,27 +127,34 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edits_percent: int
     normalised. Each document and item gives its best match. Null and empty texts and items match nothing.
     The benchmark is searched for in blocks of bounded size, one read of the documents each.
     """
-    items = benchmark.where("text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // BLOCK_CHARS + 1
-    out = "doc_id long, item_id long, edits int, start long, stop long"
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
 
-        def run(batches, shared=shared):
+    def search(shared) -> DataFrame:
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+
+        def run(batches):
             searcher = Searcher(shared.value, edits_percent)
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
             for batch in batches:
-                rows = [
-                    (doc, item, *match)
-                    for doc, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
-                    for item, match in searcher.find(text).items()
-                ]
+                texts = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))
+                rows = [(doc, item, *match) for doc, text in texts for item, match in searcher.find(text).items()]
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "item_id", "edits", "start", "stop"])
 
-        matches = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, out)
-        found = matches if found is None else found.union(matches)
-    return found
+        return texts.mapInArrow(run, "doc_id long, item_id long, edits int, start long, stop long")
+
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return reduce(DataFrame.union, map(search, _searches(benchmark)))
+
+
+def without_matches(docs: DataFrame, benchmark: DataFrame, edits_percent: int = 10) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item matches, with all their columns."""
+
+    def search(docs: DataFrame, shared) -> DataFrame:
+        def run(batches):
+            searcher = Searcher(shared.value, edits_percent)
+            for batch in batches:
+                clean = [not searcher.find(t.as_py() or "") for t in batch.column("text")]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return reduce(search, _searches(benchmark), docs)

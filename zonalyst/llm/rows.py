@@ -36,6 +36,6 @@ def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text count as one document; which of
     them stays is open only where their other columns differ.
     """
-    ids = ids.select(F.col("doc_id").alias("_kept_id"))
-    kept = docs.join(ids, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    one = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("_id")  # a missing id is an id like others
+    kept = docs.withColumn("_id", one).join(ids.select(one), "_id", "left_semi")
+    return kept.dropDuplicates(["_id", "text"]).drop("_id")

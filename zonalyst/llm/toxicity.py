@@ -37,7 +37,7 @@ SWAPS = {word: [w for w in kind if w != word] for kind in IDENTITY_TERMS for wor
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"(?<=[.!?\n])\s*")
 BUCKETS = 1 << 22
-BEGINNINGS = (4, 5, 6)  # letters
+BEGINNINGS = (4, 5, 6, 7, 8)  # letters
 
 
 def word_features(word: str) -> list[int]:
@@ -106,7 +106,7 @@ def _matrix(rows: list[bytes], place: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def fit(rows: list, penalty: float = 5.0, decay: float = 0.002, width: int = 1500, steps: int = 400) -> ToxicityModel:
+def fit(rows: list, penalty: float = 5.0, decay: float = 0.00003, width: int = 1000, steps: int = 900) -> ToxicityModel:
     """Fit the model on rows of ``_training_rows``.
 
     The ``width`` features whose document counts differ most between the labels take part. ``penalty``
@@ -168,3 +168,16 @@ def scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.float64())], ["doc_id", "score"])
 
     return text_bytes(docs).mapInArrow(run, "doc_id long, score double")
+
+
+def below(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose whole text scores under ``limit``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+
+    def run(batches):
+        own = ToxicityModel(*shared.value)
+        for batch in batches:
+            clean = [own.score(t.as_py() or "") < limit for t in batch.column("text")]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
