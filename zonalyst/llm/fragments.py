@@ -93,8 +93,10 @@ class FragmentEncoder:
         held[at + np.arange(len(at))] = False
         spread[held] = body
         fragments = spread.tobytes().split(b"\xff")
-        self._learn(set(fragments).difference(self.cache))
-        encoded = list(map(self.cache.__getitem__, fragments))
+        encoded = list(map(self.cache.get, fragments))
+        if None in encoded:
+            self._learn({f for f, ids in zip(fragments, encoded) if ids is None})
+            encoded = [self.cache[f] if ids is None else ids for f, ids in zip(fragments, encoded)]
         start = 0
         for stop in np.searchsorted(at, ends, side="right").tolist():
             yield b"".join(encoded[start:stop])
