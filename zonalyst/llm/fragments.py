@@ -32,7 +32,7 @@ from zonalyst.llm.rows import text_bytes
 
 SPACES = b" \t\n\v\f\r"
 SEPARATOR = 0xFF  # never occurs in UTF-8
-CACHE_BYTES = 200 << 20  # memory for remembered fragments before a worker starts afresh
+CACHE_BYTES = 280 << 20  # memory for remembered fragments before a worker starts afresh
 
 
 def byte_alphabet() -> dict[str, int]:

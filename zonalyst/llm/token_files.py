@@ -40,58 +40,58 @@ from zonalyst.llm.rows import text_bytes, written
 
 END_ID = 0
 BLOCK_IDS = 1 << 20  # ids per block; a longer document is a block of its own
-PASS_PAIRS = 1 << 12  # pairs replaced in one pass
-SLOTS = 1 << 18
+PASS_PAIRS = 1 << 14  # pairs replaced in one pass
+SLOT_BITS = 18  # pairs are counted in so many places
 SCHEMA = (
     "shard int, block int, doc_ids binary, id_ends binary, symbol_ends binary, first_symbol int, "
     "rules binary, lengths binary, levels binary, symbols binary"
 )
 
 
-def _slot(pair: np.ndarray) -> np.ndarray:
-    return (pair * np.int64(0x1E3779B97F4A7C15) >> np.int64(40)) & np.int64(SLOTS - 1)
-
-
-def compress(ids: np.ndarray, ends: np.ndarray, least: int = 24, least_gain: float = 0.01):
-    """Replace frequent pairs until they are rarer than ``least`` or a pass saves too little.
+def compress(ids: np.ndarray, ends: np.ndarray, least: int = 24, least_gain: float = 0.02):
+    """Replace frequent pairs until they are rarer than ``least`` or a pass would save too little.
 
     ``ends`` holds the end of each document. Returns symbols, rules (n x 2),
     expansion lengths, pass starts, the first nonterminal and the symbol ends.
     """
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     last = np.zeros(len(symbols), dtype=bool)
     last[ends - 1] = True
     first = int(symbols.max(initial=0)) + 1
-    rules, lengths, levels = [np.zeros((0, 2), np.int64)], np.ones(first, dtype=np.int64), []
+    rules, lengths, levels = [np.zeros((0, 2), np.int32)], np.ones(first, dtype=np.int64), []
     while len(symbols) > 1:
-        pair = symbols[:-1] << 32 | symbols[1:]
-        slot = _slot(pair)
-        counts = np.bincount(slot[~last[:-1]], minlength=SLOTS)
+        mixed = symbols.view(np.uint32)
+        slot = (mixed[:-1] * np.uint32(0x9E3779B1) + mixed[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - SLOT_BITS)
+        counts = np.bincount(slot, minlength=1 << SLOT_BITS)
         frequent = np.flatnonzero(counts >= least)
         frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:PASS_PAIRS]]
+        if counts[frequent].sum() < max(least, 3 * least_gain * len(symbols)):
+            break  # matches overlap and share slots, so about a third of them would be replaced
         # One pair per slot: whichever stands there last. Rarer pairs that share a slot wait for a later pass.
-        chosen = np.full(SLOTS, -1, dtype=np.int64)
-        wanted = np.zeros(SLOTS, dtype=bool)
+        wanted = np.zeros(1 << SLOT_BITS, dtype=bool)
         wanted[frequent] = True
-        at = np.flatnonzero(wanted[slot] & ~last[:-1])
-        chosen[slot[at]] = pair[at]
-        at = at[chosen[slot[at]] == pair[at]]
-        if not len(at):
-            break
+        at = np.flatnonzero(wanted[slot])
+        at = at[~last[at]]
+        own, left, right = slot[at], symbols[at], symbols[at + 1]
+        chosen = np.zeros((2, 1 << SLOT_BITS), dtype=np.int32)
+        chosen[0, own], chosen[1, own] = left, right
+        same = (chosen[0, own] == left) & (chosen[1, own] == right)
+        at, own = at[same], own[same]
         # Of overlapping matches every second one is replaced.
-        fresh = np.r_[True, np.diff(at) != 1]
-        run_start = np.maximum.accumulate(np.where(fresh, at, 0))
-        at = at[(at - run_start) % 2 == 0]
+        fresh = np.ones(len(at), dtype=bool)
+        fresh[1:] = np.diff(at) != 1
+        odd = (at - np.maximum.accumulate(np.where(fresh, at, 0))) & 1 == 1
+        at, own = at[~odd], own[~odd]
         if len(at) < max(least, least_gain * len(symbols)):
             break
-        used = np.unique(slot[at])
-        number = np.zeros(SLOTS, dtype=np.int64)
+        number = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+        number[own] = 1
+        used = np.flatnonzero(number)
         number[used] = len(lengths) + np.arange(len(used))
         levels.append(len(lengths))
-        new = np.column_stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF])
-        rules.append(new)
-        lengths = np.r_[lengths, lengths[new[:, 0]] + lengths[new[:, 1]]]
-        symbols[at] = number[slot[at]]
+        rules.append(chosen[:, used].T)
+        lengths = np.concatenate([lengths, lengths[chosen[0, used]] + lengths[chosen[1, used]]])
+        symbols[at] = number[own]
         last[at] = last[at + 1]
         kept = np.ones(len(symbols), dtype=bool)
         kept[at + 1] = False
@@ -102,14 +102,13 @@ def compress(ids: np.ndarray, ends: np.ndarray, least: int = 24, least_gain: flo
 def expand(symbols: np.ndarray, rules: np.ndarray, levels, first: int) -> np.ndarray:
     """The ids that ``symbols`` stand for; the passes are undone from the last to the first."""
     for level in reversed(levels):
-        made = symbols >= level
-        at = np.arange(len(symbols)) + np.cumsum(made) - made
-        out = np.empty(len(symbols) + int(made.sum()), dtype=np.int64)
+        made = np.flatnonzero(symbols >= level)
         pairs = rules[symbols[made] - first]
-        out[at] = symbols
-        out[at[made]] = pairs[:, 0]
-        out[at[made] + 1] = pairs[:, 1]
-        symbols = out
+        sizes = np.ones(len(symbols), dtype=np.int8)
+        sizes[made] = 2
+        symbols = np.repeat(symbols, sizes)
+        made += np.arange(len(made))
+        symbols[made], symbols[made + 1] = pairs[:, 0], pairs[:, 1]
     return symbols
 
 
@@ -118,8 +117,8 @@ class Block:
 
     def __init__(self, row: dict):
         planes = np.frombuffer(row["symbols"], dtype=np.uint8).reshape(4, -1)
-        self.symbols = np.ascontiguousarray(planes.T).view("<i4").ravel().astype(np.int64)
-        self.rules = np.frombuffer(row["rules"], dtype="<i4").astype(np.int64).reshape(-1, 2)
+        self.symbols = np.ascontiguousarray(planes.T).view("<i4").ravel()
+        self.rules = np.frombuffer(row["rules"], dtype="<i4").reshape(-1, 2)
         self.lengths = np.frombuffer(row["lengths"], dtype="<i4").astype(np.int64)
         self.levels = np.frombuffer(row["levels"], dtype="<i4").tolist()
         self.first = row["first_symbol"]
@@ -139,7 +138,7 @@ class Block:
         ends = np.cumsum(sizes)
         stop = int(ends[-1]) if stop is None else min(stop, int(ends[-1]))
         if start >= stop:
-            return np.zeros(0, dtype=np.int64)
+            return np.zeros(0, dtype=np.int32)
         a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
         skipped = int(ends[a - 1]) if a else 0
         return expand(symbols[a:b], self.rules, self.levels, self.first)[start - skipped : stop - skipped]
