@@ -73,13 +73,54 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text, a - (ends - sizes)[text], low, high, near.view(np.int64)
 
 
+def _once_per_text(texts: list[bytes], found: tuple[np.ndarray, ...], length: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Which anchors go on, and stretches (text, start, stop) that repeat within one text for sure.
+
+    Text that repeats a short pattern has an anchor in every period, all with the same surroundings. One of them stands for the rest.
+    """
+    text, at, low, high, near = found
+    _, group, counts = np.unique(near ^ (text * 0x1E3779B97F4A7C15), return_inverse=True, return_counts=True)
+    goes_on, stretches, seen = np.ones(len(near), dtype=bool), [], {}
+    for i in np.flatnonzero(counts[group] > 1).tolist():
+        t, a, lo, hi = int(text[i]), int(at[i]), int(low[i]), int(high[i])
+        stretch = (t, a - hi, a - lo + length)
+        key = (t, lo, hi, texts[t][stretch[1] : stretch[2]])
+        if key in seen:
+            goes_on[i] = False
+            stretches += [s for s in (seen[key], stretch) if s]
+            seen[key] = None
+        else:
+            seen[key] = stretch
+    merged: list[tuple[int, int, int]] = []
+    for t, start, stop in sorted(stretches):
+        if merged and merged[-1][0] == t and start <= merged[-1][2]:
+            merged[-1] = (t, merged[-1][1], max(stop, merged[-1][2]))
+        else:
+            merged.append((t, start, stop))
+    return goes_on, merged
+
+
 def _anchor_rows(length: int):
+    """Anchors, and as rows without ``near`` stretches from ``at`` that are ``high`` bytes long and repeat for sure."""
+
     def run(batches):
         for whole in batches:
             for batch in slices(whole, PART_BYTES):
-                text, at, low, high, near = anchors(batch.column("body").to_pylist(), length)
-                doc = batch.column("doc_id").take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(near), doc, pa.array(at), pa.array(low, pa.int32()), pa.array(high, pa.int32())], MEMBERS[:5])
+                texts = batch.column("body").to_pylist()
+                found = anchors(texts, length)
+                goes_on, stretches = _once_per_text(texts, found, length)
+                text, at, low, high, near = (f[goes_on] for f in found)
+                sure, start, stop = np.array(stretches, dtype=np.int64).reshape(-1, 3).T
+                doc = batch.column("doc_id").take(pa.array(np.r_[text, sure]))
+                none = np.r_[np.zeros(len(near), bool), np.ones(len(sure), bool)]
+                columns = [
+                    pa.array(np.r_[near, sure], mask=none),
+                    doc,
+                    pa.array(np.r_[at, start]),
+                    pa.array(np.r_[low, sure * 0], pa.int32()),
+                    pa.array(np.r_[high, stop - start], pa.int32()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, MEMBERS[:5])
 
     return run
 
@@ -214,6 +255,8 @@ def repeated_stretches(docs: DataFrame, length: int = 400, frequent: int = FREQU
     whole = rows.where("copies > 1").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop"))
 
     places = written(texts.mapInArrow(_anchor_rows(length), MEMBER_SCHEMA.rpartition(",")[0]), "anchors")
+    within = places.where("near is null").select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("high")).alias("stop"))
+    places = places.where("near is not null")
     shared = places.groupBy("near").agg(F.count("*").alias("n")).where("n > 1")
     single = rows.where("doc_id = one").select("doc_id").distinct()
     places = places.join(shared, "near").join(single, "doc_id").withColumn("often", F.col("n") > frequent)
@@ -225,7 +268,7 @@ def repeated_stretches(docs: DataFrame, length: int = 400, frequent: int = FREQU
         return texts.join(chosen, "doc_id").select("doc_id", "body", "found").mapInArrow(_member_rows(length), MEMBER_SCHEMA)
 
     near = members(False).repartition("near").sortWithinPartitions("near")
-    found = near.mapInArrow(_covered_rows(length), "doc_id long, start long, stop long").union(whole)
+    found = near.mapInArrow(_covered_rows(length), "doc_id long, start long, stop long").union(whole).union(within)
     if not split.where("often").isEmpty():
         strings = written(members(True).mapInArrow(_string_rows(length), "string binary, doc_id long, start long"), "strings")
         twice = strings.where("string is not null").groupBy("string").count().where("count > 1")
