@@ -39,7 +39,8 @@ def copy_groups(docs: DataFrame, *carried: str) -> DataFrame:
         shared = left.groupBy("part", "digit").agg(F.count("*").alias("n"), F.max("doc_id").alias("keep_id")).where("n > 1")
         shared = written(shared.withColumn("next", F.monotonically_increasing_id()), "copy-parts")
         ended = F.col("n").isNull() | (F.length("digit") < width)
-        split = left.join(shared, ["part", "digit"], "left").select(
+        # The sums grow with the corpus, so they are merged at every size, not broadcast at some.
+        split = left.join(shared.hint("merge"), ["part", "digit"], "left").select(
             "doc_id",
             *carried,
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
