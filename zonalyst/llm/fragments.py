@@ -32,7 +32,7 @@ from zonalyst.llm.rows import text_bytes
 
 SPACES = b" \t\n\v\f\r"
 SEPARATOR = 0xFF  # never occurs in UTF-8
-CACHE_BYTES = 280 << 20  # memory for remembered fragments before a worker starts afresh
+CACHE_BYTES = 150 << 20  # memory for remembered fragments before a worker starts afresh
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -147,24 +147,29 @@ def slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBat
             yield batch.slice(start, stop - start)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every whole text.
 
     Ids equal those of the tokenizer on the whole text, without special tokens
-    around it. Null and empty texts have no ids. Each row is encoded on its own, so
-    repeated rows give repeated results; other columns are not read.
+    around it. With ``decoded`` a column ``text`` holds what the ids stand for. Null and empty
+    texts have no ids. Each row is encoded on its own, so repeated rows give repeated results; other
+    columns are not read.
     """
     name = ship_tokenizer(docs, tokenizer_file)
+    columns = ["doc_id", "ids", "text"] if decoded else ["doc_id", "ids"]
 
     def run(batches):
         encoder = shipped_encoder(name)
         for whole in batches:
             for batch in slices(whole):
                 ids = list(encoder.encode(batch.column("body").to_pylist()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                found = [batch.column("doc_id"), pa.array(ids, pa.binary())]
+                if decoded:
+                    found.append(pa.array(map(encoder.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays(found, columns)
                 encoder.forget_if_full()
 
-    return text_bytes(docs).mapInArrow(run, "doc_id long, ids binary")
+    return text_bytes(docs).mapInArrow(run, "doc_id long, ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -183,8 +188,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode and decode every text: token count and digests of ids and decoded text per document."""
-    decoded = decode_documents(encode_documents(docs, tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return encode_documents(docs, tokenizer_file, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
