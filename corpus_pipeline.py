@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonalyst.llm import benchmark_leaks, exact_copies, fragments, near_copies, toxicity
 from zonalyst.llm.queries import tokenizer_file
-from zonalyst.llm.rows import documents, keep_documents, written
+from zonalyst.llm.rows import documents, drop_documents, keep_documents, written
 
 TOXIC = 0.3  # score from which a document is rejected
 
@@ -30,7 +30,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group linked by sharing 80% of its five-word shingles."""
     groups = near_copies.near_copy_components(docs, words=5, percent=80)
-    return keep_documents(docs, groups.where("doc_id <=> component_id"))
+    return drop_documents(docs, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

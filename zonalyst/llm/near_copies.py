@@ -14,8 +14,9 @@ Each block's product is then computed row by row from the posting lists of its c
 below the bound that the two sizes set are discarded at once, and what remains are links. Pairs are never
 written out. Sets that are equal take part once.
 
-Shingles that stand in a large share of all documents (common lines) say little; they are left out of
-the classes, which keeps the bound, unless little else is left of a document.
+Shingles that stand in many documents (common lines and passages) say little. They are left out of
+the classes, which keeps the bound, unless too little else is left of a document; then the less common of
+them count, and at last all.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from zonalyst.llm.fragments import slices
 from zonalyst.llm.rows import text_bytes, written
 from zonalyst.llm.shingles import mix, shingle_sets
 
-COMMON = 500  # shingles in more than one of so many documents are common
+COMMON = (5000, 500)  # shingles in more than one of so many documents are common, or very common
 PART_BYTES = 1 << 20  # text whose shingles are computed at once
 HELD = 3_000_000  # numbers a task gathers before it sums them up
 BLOCK_SHINGLES = 5_000_000  # of one block, which a task multiplies at once
@@ -43,13 +44,15 @@ BLOCK_SHINGLES = 5_000_000  # of one block, which a task multiplies at once
 def levels(size: int, percent: int) -> list[tuple[int, int, int]]:
     """The size levels in which a set of ``size`` shingles may have links: (level, classes, spare classes).
 
-    Level k covers pairs whose larger set has between 1.5^(k-1) and 1.5^k shingles. The number of classes exceeds the
-    largest difference of such a pair by more than the classes that chance leaves empty.
+    Level k covers pairs whose larger set has between r^(k-1) and r^k shingles, r being the largest ratio of two
+    linked sizes. The number of classes exceeds the largest difference of such a pair by more than the classes that
+    chance leaves empty.
     """
     found = []
-    level = max(0, math.ceil(math.log(size) / math.log(1.5)) - 1)
+    ratio = min(1.5, 100 / min(percent, 95))
+    level = max(0, math.ceil(math.log(size) / math.log(ratio)) - 1)
     while True:
-        lower, upper = int(1.5 ** (level - 1)), int(1.5**level) + 1
+        lower, upper = int(ratio ** (level - 1)), int(ratio**level) + 1
         if size * 100 < percent * lower:
             return found
         if size <= upper:
@@ -63,11 +66,15 @@ def levels(size: int, percent: int) -> list[tuple[int, int, int]]:
         level += 1
 
 
-def class_marks(grams: np.ndarray, rare: np.ndarray, percent: int) -> np.ndarray:
-    """One number per level and class of a document; linked documents share at least one."""
+def class_marks(choices: list[np.ndarray], percent: int) -> np.ndarray:
+    """One number per level and class of a document; linked documents share at least one.
+
+    ``choices`` holds the shingles without common ones, without very common ones, and all of them.
+    """
+    grams = choices[-1]
     marks = []
     for level, classes, spare in levels(len(grams), percent):
-        for part, kind in ((rare, 1), (grams, 2)):
+        for kind, part in enumerate(choices):
             of = (part >> np.uint64(20)) % np.uint64(classes)
             sums = np.zeros(classes, dtype=np.uint64)
             np.add.at(sums, of.astype(np.intp), mix(part))
@@ -77,7 +84,7 @@ def class_marks(grams: np.ndarray, rare: np.ndarray, percent: int) -> np.ndarray
             if classes - len(filled) <= spare:
                 break
         else:
-            marks.append(mix(np.array([level * 4 + 3], dtype=np.uint64)))
+            marks.append(mix(np.array([level * 4 + 3], dtype=np.uint64)))  # hardly ever: one mark for all such documents
     return np.concatenate(marks) if marks else grams[:0]
 
 
@@ -86,7 +93,7 @@ def _set_rows(words: int):
 
     def common(parts: list[np.ndarray]):
         grams, counts = np.unique(np.concatenate(parts), return_counts=True)
-        often = counts >= max(3, len(parts) / COMMON)
+        often = counts >= max(3, len(parts) / COMMON[0])
         n = int(often.sum())
         none = pa.nulls(n, pa.int64())
         return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(grams[often].view(np.int64)), pa.array(counts[often])], names)
@@ -128,18 +135,20 @@ def _mark_rows(words: int, percent: int, frequent):
         return pa.RecordBatch.from_arrays([lone, pa.array(np.r_[doc[first], ties[:, 0]]), other], ["mark", "a", "b"])
 
     def run(batches):
-        often = frequent.value
+        common, very = frequent.value
         held, marks, ids = 0, [], []
         for whole in batches:
             for batch in slices(whole, PART_BYTES):
                 for doc, grams in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("body").to_pylist(), words)):
                     if doc is None or not len(grams):
                         continue
-                    rare = grams
-                    if len(often):
-                        at = np.minimum(np.searchsorted(often, grams), len(often) - 1)
-                        rare = grams[often[at] != grams]
-                    marks.append(class_marks(grams, rare, percent))
+                    choices = [grams] * 3
+                    if len(common):
+                        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                        rare = common[at] != grams
+                        if not rare.all():
+                            choices = [grams[rare], grams[rare | ~very[at]], grams]
+                    marks.append(class_marks(choices, percent))
                     ids.append(np.full(len(marks[-1]), doc, dtype=np.int64))
                     held += len(marks[-1])
                 if held > HELD:
@@ -257,10 +266,13 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = written(texts.mapInArrow(_set_rows(words), first), "shingle-sets")
     rows = sets.where("gram is null").select("doc_id", "n_shingles", "mark1", "mark2")
     total = rows.count()
-    # Their number is at most COMMON times the mean size of a set, whatever the number of documents.
-    common = sets.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, total // COMMON))
-    frequent = np.sort(common.select("gram").toPandas()["gram"].to_numpy(dtype=np.int64).view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    # Their number is at most COMMON[0] times the mean size of a set, whatever the number of documents.
+    common = sets.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, total // COMMON[0]))
+    common = common.toPandas()
+    grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    very = common["n"].to_numpy(dtype=np.int64) >= max(3, total // COMMON[1])
+    shared = docs.sparkSession.sparkContext.broadcast((grams[order], very[order]))
 
     copies = rows.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "mark1", "mark2").agg(F.min("doc_id").alias("one"))
     same = ["n_shingles", "mark1", "mark2"]

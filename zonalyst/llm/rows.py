@@ -39,3 +39,8 @@ def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     one = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("_id")  # a missing id is an id like others
     kept = docs.withColumn("_id", one).join(ids.select(one), "_id", "left_semi")
     return kept.dropDuplicates(["_id", "text"]).drop("_id")
+
+
+def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``, columns unchanged; rows without doc_id stay."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
