@@ -18,8 +18,9 @@ from zonalyst.operators import clean, models, rollup
 from zonalyst.plans import datasets, weather
 from zonalyst.schemas import WEATHER_DAILY, WEATHER_PAYLOADS
 from zonalyst.sources import crops, weather_payloads
+from zonalyst.sources import tables as sources
 from zonalyst.streaming import jobs
-from zonalyst.streaming.keyed import merge_keyed
+from zonalyst.streaming.keyed import compact_keyed, merge_keyed, read_keyed
 
 
 def _same(a, b) -> bool:
@@ -51,8 +52,8 @@ def test_merge_in_any_batching_equals_latest(spark, scratch_dir):
     target = os.path.join(scratch_dir, "latest")
     halves = raw.randomSplit([0.5, 0.5], seed=7)
     for part in (halves[1], halves[0], halves[1]):
-        merge_keyed(spark, part, target, ("zone", "city", "date"), ("seq",), ("zone",))
-    got = spark.read.parquet(target).select(*raw.columns)
+        merge_keyed(part, target, ("zone",))
+    got = read_keyed(spark, target, WEATHER_DAILY, ("zone", "city", "date"), ("seq",)).select(*raw.columns)
     assert _same(got, clean.latest_per_key(raw))
 
 
@@ -180,3 +181,51 @@ def test_crop_model_beats_training_mean_on_holdout(spark):
         F.sqrt(F.avg((F.col("yield_kg_per_ha") - F.lit(mean)) ** 2))
     ).collect()[0][0]
     assert rmse < naive
+
+
+def _numbered_zone(spark):
+    """Made-up rows of a zone whose name looks like a number."""
+    rows = [("007", "A", dt.date(2000, 1, d), 1.0, 2.0, *[float(d)] * 7, d, dt.datetime(2024, 1, 1)) for d in (1, 2)]
+    return spark.createDataFrame(rows, WEATHER_DAILY)
+
+
+def test_keyed_table_at_a_uri_keeps_earlier_rows_and_types(spark, scratch_dir):
+    target, rows, key = f"file://{scratch_dir}/keyed", _numbered_zone(spark), ("zone", "city", "date")
+    merge_keyed(rows.where("seq = 1"), target, ("zone",))
+    merge_keyed(rows.where("seq = 2"), target, ("zone",))
+    assert _same(read_keyed(spark, target, WEATHER_DAILY, key, ("seq",)), rows)
+    # A merge that stopped and runs again, and a compacted copy, show the same table.
+    merge_keyed(rows.where("seq = 2"), target, ("zone",))
+    assert _same(read_keyed(spark, target, WEATHER_DAILY, key, ("seq",)), rows)
+    compact_keyed(spark, target, target + "-compact", WEATHER_DAILY, key, ("seq",), ("zone",))
+    assert _same(spark.read.schema(WEATHER_DAILY).parquet(target + "-compact"), rows)
+
+
+def test_first_deliveries_replayed_at_a_uri(spark, scratch_dir):
+    target, rows = f"file://{scratch_dir}/firsts", _numbered_zone(spark)
+    for _ in range(2):
+        jobs.append_first_deliveries(rows, target)
+    assert _same(jobs.read_first_deliveries(spark, target), rows)
+
+
+def test_zone_files_with_odd_names(spark, scratch_dir):
+    body = _numbered_zone(spark).drop("zone")
+    for zone in ("Coastal Delta", "a+b", "007"):
+        body.write.parquet(os.path.join(scratch_dir, f"{zone}_raw.parquet"))
+    got = sources.read_zone_files(spark, scratch_dir, WEATHER_DAILY)
+    assert {r.zone for r in got.select("zone").distinct().collect()} == {"Coastal Delta", "a+b", "007"}
+
+
+def test_first_existing_input_at_a_uri(spark, scratch_dir):
+    _numbered_zone(spark).write.parquet(os.path.join(scratch_dir, "there"))
+    paths = [f"file://{scratch_dir}/absent", f"file://{scratch_dir}/there"]
+    assert sources.read_first_existing(spark, paths, WEATHER_DAILY, "parquet").count() == 2
+    with pytest.raises(FileNotFoundError):
+        sources.read_first_existing(spark, paths[:1], WEATHER_DAILY)
+
+
+def test_export_csv_with_doubled_quotes_and_an_empty_first_field(spark):
+    rec = '"{code}","Crops","1","R","5412","Yield","100","Maize ""sweet"", grain","1990","1990","kg/ha","1000","A","x",""'
+    lines = spark.createDataFrame([(1, rec.format(code="QCL")), (2, rec.format(code=""))], "line_no long, line string")
+    got = crops.export_records(lines).select("Item", "Value").collect()
+    assert [tuple(r) for r in got] == [('Maize "sweet", grain', "1000")] * 2

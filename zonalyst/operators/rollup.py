@@ -253,6 +253,14 @@ def zone_statistics(monthly: DataFrame, annual: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_zone_climate(daily: DataFrame) -> DataFrame:
+    """Per zone, year and season of the cleaning step: mean temperature and total rain over all its days."""
+    return daily.groupBy("zone", "year", "season").agg(
+        F.avg("temperature").alias("temperature_mean"),
+        F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("precipitation_total"),
+    )
+
+
 def station_inventory(daily: DataFrame) -> DataFrame:
     """Per zone: distinct stations, distinct station-days, all rows, first and last day.
 
@@ -319,12 +327,12 @@ def approx_temperature_quantiles(daily: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def approx_station_day_counts(daily: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_station_day_counts(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct station-days per zone and year (HyperLogLog++), with exact row counts.
 
     The sketch is mergeable, so the aggregate combines map-side and a hot
-    zone costs no more than its share of the scan. ``rsd`` 0.02 keeps the
-    error well inside 5%.
+    zone costs no more than its share of the scan. ``rsd`` 0.01 is the
+    standard error, so even the worst of thousands of groups stays within 5%.
     """
     key = F.concat_ws("\u0001", F.col("city"), F.col("date").cast("string"))
     return daily.groupBy("zone", F.year("date").alias("year")).agg(

@@ -21,7 +21,7 @@ from zonalyst.plans import weather
 from zonalyst.plans.processing import run_processing
 from zonalyst.plans.storage import run_folder
 from zonalyst.schemas import ANNUAL_STATS, CLEAN_DAILY, ZONE_ADVICE
-from zonalyst.sources.tables import read_table, write_by_zone, write_report, write_table
+from zonalyst.sources.tables import read_table, write_report, write_table, written_by_zone
 
 # Query building blocks -------------------------------------------------------
 #
@@ -243,8 +243,8 @@ def run_analysis(
         trend_rows = spark.read.parquet(out("trends"))
 
         anomaly_rows = anomalies.baseline_anomalies(annual, *baseline)
-        write_by_zone(anomaly_rows, out("anomalies"))
-        write_table(anomalies.anomaly_summary(spark.read.parquet(out("anomalies"))), out("anomaly_summary"))
+        anomaly_rows = written_by_zone(anomaly_rows, out("anomalies"))
+        write_table(anomalies.anomaly_summary(anomaly_rows), out("anomaly_summary"))
         summary = spark.read.parquet(out("anomaly_summary"))
 
         write_table(extremes.extreme_indices(daily).select(*extremes.INDEX_COLUMNS), out("extreme_indices"))

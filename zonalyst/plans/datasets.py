@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from zonalyst.operators import anomalies, features, rollup
 from zonalyst.plans import weather
-from zonalyst.plans.storage import run_folder
-from zonalyst.schemas import MEASURES
+from zonalyst.plans.storage import path_exists, run_folder
+from zonalyst.schemas import MEASURES, STATION_SITES
 from zonalyst.sources import co2, crops, indicators, weather_payloads
-from zonalyst.sources.tables import read_table, table_path, write_by_zone, write_sequences, write_table
+from zonalyst.sources.tables import read_table, table_path, write_sequences, write_table, written_by_zone
 from zonalyst.streaming.keyed import merge_keyed, read_keyed
 
 # Weather payloads -------------------------------------------------------------
@@ -32,8 +32,7 @@ def ingest_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = read_table(spark, tables_dir, "weather_payloads")
     folder = run_folder(spark, "ingest_weather_payloads")
     write_table(weather_payloads.quarantined_payloads(payloads), os.path.join(folder, "quarantine"))
-    write_by_zone(weather_payloads.ingest_weather_json(payloads), os.path.join(folder, "daily"))
-    return spark.read.parquet(os.path.join(folder, "daily")).select(*weather_payloads.PAYLOAD_DAILY_COLUMNS)
+    return written_by_zone(weather_payloads.ingest_weather_json(payloads), os.path.join(folder, "daily"))
 
 
 def combined_daily_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def current_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites lookup: the latest registration per (zone, city), upserted into a keyed sites table."""
     sites = read_table(spark, tables_dir, "station_sites")
     target = os.path.join(run_folder(spark, "current_station_sites"), "sites")
-    merge_keyed(spark, sites, target, ("zone", "city"), ("registered_at", "station_id"))
-    return read_keyed(spark, target, sites.columns).select(
+    merge_keyed(sites, target)
+    return read_keyed(spark, target, STATION_SITES, ("zone", "city"), ("registered_at", "station_id")).select(
         "zone", "city", "station_id", "latitude", "longitude", "elevation_m", "opened"
     )
 
@@ -173,8 +172,8 @@ def complete_crop_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Features and sequences ------------------------------------------------------
 
 
-def _require_tables(tables_dir: str, names: tuple[str, ...]) -> None:
-    missing = [n for n in names if not os.path.exists(table_path(tables_dir, n))]
+def _require_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> None:
+    missing = [n for n in names if not path_exists(spark, table_path(tables_dir, n))]
     if missing:
         raise FileNotFoundError(f"missing input tables: {', '.join(missing)}")
 
@@ -185,7 +184,7 @@ def build_datasets(spark: SparkSession, tables_dir: str, output_dir: str) -> tup
     Fails when a source is missing instead of inventing data. Returns the
     (feature table, sequences) as read back from what was written.
     """
-    _require_tables(tables_dir, ("weather_daily", "co2_lines", "crop_payloads", "item_names", "indicator_payloads"))
+    _require_tables(spark, tables_dir, ("weather_daily", "co2_lines", "crop_payloads", "item_names", "indicator_payloads"))
 
     def out(name: str) -> str:
         return os.path.join(output_dir, name)
@@ -194,9 +193,7 @@ def build_datasets(spark: SparkSession, tables_dir: str, output_dir: str) -> tup
     write_table(_crop_yields(spark, tables_dir), out("crop_yields"))
     write_table(indicators.ingest_food_indicators(read_table(spark, tables_dir, "indicator_payloads")), out("indicators"))
 
-    daily = weather.cleaned_daily(spark, tables_dir)
-    write_by_zone(daily, out("daily_clean"))
-    daily = spark.read.parquet(out("daily_clean"))
+    daily = written_by_zone(weather.cleaned_daily(spark, tables_dir), out("daily_clean"))
 
     table = features.feature_table(
         rollup.annual_from_daily(daily),
@@ -219,9 +216,11 @@ def build_feature_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sliding 12-month samples per zone with next month's temperature as target (built with the features)."""
-    _, sequences = build_datasets(spark, tables_dir, run_folder(spark, "datasets"))
-    return sequences
+    """Sliding 12-month samples per zone with next month's temperature as target, written together; only daily weather is read."""
+    samples = features.training_sequences(rollup.monthly_zone_climate(weather.cleaned_daily(spark, tables_dir)))
+    path = os.path.join(run_folder(spark, "training_sequences"), "sequences")
+    write_sequences(samples, path)
+    return spark.read.schema(samples.schema).parquet(path).select(*features.SEQUENCE_COLUMNS)
 
 
 def build_ready_climate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,9 +287,7 @@ def next_month_temperature_model(spark: SparkSession, tables_dir: str) -> DataFr
     """Predictions of next month's zone temperature from the 12 preceding months, with the split of each sample."""
     from zonalyst.operators.models import next_month_temperature_model as fit_predict
 
-    cleaned = weather.cleaned_daily(spark, tables_dir)
-    sequences = features.training_sequences(rollup.monthly_zone_climate(cleaned))
-    return fit_predict(sequences)
+    return fit_predict(build_training_sequences(spark, tables_dir))  # written once, read by every pass of the fit
 
 
 def crop_yield_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,12 +92,15 @@ def process_zonal_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_processing(spark, os.path.join(tables_dir, "weather_daily.parquet"), run_folder(spark, "processing"))
 
 
-def processing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processing summary flattened to one row per zone; the nested report is written as JSON."""
+def processing_report(spark: SparkSession, tables_dir: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """The processing summary flattened to one row per zone; the nested report is written as JSON.
+
+    ``generated_at`` stamps the written report; by default it is the current time.
+    """
     from zonalyst.plans import weather
 
     zone_stats = weather.zone_statistics(spark, tables_dir)
     rows = reports.processing_report(zone_stats)
     folder = run_folder(spark, "processing_report")
-    write_report(reports.processing_report_document(rows, _stamp(None)), os.path.join(folder, "processing_report"))
+    write_report(reports.processing_report_document(rows, _stamp(generated_at)), os.path.join(folder, "processing_report"))
     return rows

@@ -21,9 +21,11 @@ OUTPUT_CONF = "zonalyst.output.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints of this session."""
     explicit = spark.conf.get(OUTPUT_CONF, None)
+    sc = spark.sparkContext
     if explicit:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or os.path.join(explicit, "checkpoints"))
         return explicit
-    sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
@@ -39,6 +41,12 @@ def shared_root(spark: SparkSession) -> str:
     return local
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage it names (local, HDFS, an object store)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
@@ -48,9 +56,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would), once per context.
 
     Steps that run Python on executors (the stateful streaming roll-up)
-    pickle their functions by reference to this package; on a cluster where
-    the package is installed on every node this is a no-op cost of one small
-    zip in the shared folder.
+    pickle their functions by reference to this package. The small zip is built
+    beside the driver program, and Spark hands it to the executors.
     """
     import shutil
 
@@ -60,7 +67,7 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_zonalyst_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(zonalyst.__file__))
-    target = os.path.join(shared_root(spark), "packages", f"zonalyst-{uuid.uuid4().hex[:8]}")
+    target = os.path.join(tempfile.mkdtemp(prefix="zonalyst-"), "zonalyst")
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="zonalyst")
     sc.addPyFile(archive)
     sc._zonalyst_shipped = True

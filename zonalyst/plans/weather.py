@@ -13,9 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonalyst.operators import clean, rollup
-from zonalyst.schemas import MEASURES
-from zonalyst.sources.tables import read_table, write_by_zone, write_table
+from zonalyst.operators import audits, clean, rollup
+from zonalyst.schemas import MEASURES, WEATHER_DAILY
+from zonalyst.sources.tables import read_table, write_table, written_by_zone
 from zonalyst.plans.storage import run_folder, shared_root
 from zonalyst.streaming.keyed import merge_keyed, read_keyed
 
@@ -80,8 +80,8 @@ def latest_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     result is the table as the merge leaves it.
     """
     target = os.path.join(run_folder(spark, "latest_station_days"), "daily_latest")
-    merge_keyed(spark, raw_daily(spark, tables_dir), target, ("zone", "city", "date"), ("seq",), ("zone",))
-    return read_keyed(spark, target, RAW_COLUMNS)
+    merge_keyed(raw_daily(spark, tables_dir), target, ("zone",))
+    return read_keyed(spark, target, WEATHER_DAILY, ("zone", "city", "date"), ("seq",)).select(*RAW_COLUMNS)
 
 
 def interpolate_station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +106,7 @@ def quarantine_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned daily weather, written partitioned by zone and returned from the written table."""
     folder = os.path.join(run_folder(spark, "clean_daily_weather"), "daily_clean")
-    write_by_zone(cleaned_daily(spark, tables_dir), folder)
-    return spark.read.parquet(folder).select(*clean.CLEAN_COLUMNS)
+    return written_by_zone(cleaned_daily(spark, tables_dir), folder)
 
 
 def monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +151,9 @@ def city_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone counts, annual means and spreads, extreme months, year span and pooled slopes."""
-    return rollup.zone_statistics(monthly_rows(spark, tables_dir), annual_rows(spark, tables_dir))
+    shared_root(spark)
+    monthly = monthly_rows(spark, tables_dir).checkpoint(eager=True)  # both branches below start from it
+    return rollup.zone_statistics(monthly, rollup.annual_stats(monthly))
 
 
 def decadal_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,6 +161,21 @@ def decadal_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.decadal_slopes(annual_rows(spark, tables_dir))
 
 
+def seasonal_zone_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone, year and season: mean temperature and total rain of the cleaned days."""
+    return rollup.seasonal_zone_climate(cleaned_daily(spark, tables_dir))
+
+
+def station_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks of absent days per station before any gap filling."""
+    return audits.absent_day_blocks(raw_daily(spark, tables_dir))
+
+
+def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month: corrected station-days and the largest changes to temperature and rain."""
+    return audits.corrections(raw_daily(spark, tables_dir))
+
+
 def station_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: distinct stations and station-days, all rows, first and last day."""
     return rollup.station_inventory(raw_daily(spark, tables_dir))

@@ -98,9 +98,9 @@ def export_records(lines: DataFrame) -> DataFrame:
     """Records of the quoted 15-column export; blank lines and the header are skipped."""
     schema = ", ".join(f"`{c}` STRING" for c in EXPORT_COLUMNS)
     parsed = lines.filter(F.length(F.trim("line")) > 0).select(
-        "line_no", F.from_csv(F.col("line"), schema, {"quote": '"'}).alias("r")
+        "line_no", F.from_csv(F.col("line"), schema, {"quote": '"', "escape": '"'}).alias("r")
     )
-    return parsed.select("line_no", "r.*").filter(F.col("`Domain Code`") != "Domain Code")
+    return parsed.select("line_no", "r.*").filter(~F.col("`Domain Code`").eqNullSafe("Domain Code"))
 
 
 def ingest_crop_csv(lines: DataFrame, item_names: DataFrame, element: str = "Yield") -> DataFrame:

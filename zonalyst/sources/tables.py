@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonalyst.plans.storage import path_exists
 from zonalyst.schemas import TABLES, require_columns
 
 
@@ -50,7 +51,7 @@ def read_first_existing(
 ) -> DataFrame:
     """Read the first of ``paths`` that exists (a header CSV by default)."""
     for path in paths:
-        if os.path.exists(path):
+        if path_exists(spark, path):
             reader = spark.read.schema(schema)
             if fmt == "csv":
                 return reader.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
@@ -81,7 +82,8 @@ def read_zone_files(
         df = reader.format(fmt).load(pattern)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no *{suffix}.{fmt} files in {folder}") from exc
-    zone = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+){suffix}\.{fmt}(/|$)", 1)
+    encoded = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+){suffix}\.{fmt}(/|$)", 1)
+    zone = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is a plus sign
     return df.select(zone.alias("zone"), *[F.col(c) for c in body.fieldNames()])
 
 
@@ -101,6 +103,12 @@ def write_table(
         writer.format(fmt).save(path)
 
 
+def written_by_zone(df: DataFrame, path: str) -> DataFrame:
+    """Write one folder per zone and return the written rows with their types; zone ``007`` stays a string."""
+    write_by_zone(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_by_zone(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one folder per zone (``zone=<name>``), so readers can prune by zone.
 

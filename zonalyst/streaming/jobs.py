@@ -2,10 +2,10 @@
 
 Each job reads a folder that files land in (any file source works; a message
 bus source would plug in the same way), keeps its progress in a checkpoint
-folder and writes to a Parquet table through ``foreachBatch``. Every batch
-write is idempotent - replaying a batch after a stop leaves the table as it
-was - so the at-least-once replay of a restarted query yields exactly-once
-results.
+folder and merges each batch into a keyed Parquet table through ``foreachBatch``.
+Replaying a batch after a stop leaves the table as its readers see it
+unchanged, so the at-least-once replay of a restarted query yields
+exactly-once results.
 
 * :func:`run_first_delivery` - daily rows, first delivery per station-day
   wins; later deliveries and repeats are dropped, late rows are accepted.
@@ -28,7 +28,7 @@ from zonalyst.operators.clean import first_per_key, nullify_sentinel
 from zonalyst.plans.storage import ship_package
 from zonalyst.schemas import WEATHER_DAILY, WEATHER_PAYLOADS
 from zonalyst.sources import weather_payloads
-from zonalyst.streaming.keyed import merge_keyed, merge_table, table_exists
+from zonalyst.streaming.keyed import merge_keyed, read_keyed
 from zonalyst.streaming.month_state import update_month
 
 DAILY_KEY = ("zone", "city", "date")
@@ -59,20 +59,9 @@ def _run(stream_writer, available_now: bool = True):
 # First delivery per station-day ------------------------------------------------
 
 
-def append_first_deliveries(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Append the batch's first delivery of each station-day not yet in ``target``.
-
-    Within the batch the smallest seq wins; station-days already in the
-    target are dropped by an anti-join restricted to the zones the batch
-    touches (a partition filter on the zone-partitioned target). Replaying a
-    batch appends nothing, since its station-days are already present.
-    """
-    firsts = first_per_key(batch, DAILY_KEY, ("seq",))
-    if table_exists(target):
-        zones = [r[0] for r in batch.select("zone").distinct().collect()]
-        seen = spark.read.parquet(target).select(*DAILY_KEY).filter(F.col("zone").isin(zones))
-        firsts = firsts.join(seen, list(DAILY_KEY), "left_anti")
-    firsts.select(*WEATHER_DAILY.fieldNames()).write.mode("append").partitionBy("zone").parquet(target)
+def append_first_deliveries(batch: DataFrame, target: str) -> None:
+    """Merge the batch's first delivery (smallest seq) of each station-day into the table at ``target``."""
+    merge_keyed(first_per_key(batch, DAILY_KEY, ("seq",)).select(*WEATHER_DAILY.fieldNames()), target, ("zone",))
 
 
 def run_first_delivery(
@@ -85,13 +74,13 @@ def run_first_delivery(
     """Stream daily arrivals into a keyed daily table where the first delivery of a station-day wins."""
     writer = (
         arrivals.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: append_first_deliveries(spark, batch, target))
+        .foreachBatch(lambda batch, _: append_first_deliveries(batch, target))
     )
     return _run(writer, available_now)
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*WEATHER_DAILY.fieldNames())
+    return read_keyed(spark, target, WEATHER_DAILY, DAILY_KEY, ("seq",), keep="first")
 
 
 # Monthly roll-up kept current --------------------------------------------------
@@ -162,34 +151,44 @@ def run_monthly_rollup(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        merge_keyed(spark, tagged, target, MONTH_KEY, ("batch_id",), ("zone", "year"))
+        merge_keyed(tagged, target, ("zone",))
 
     writer = monthly_updates(arrivals).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _run(writer.foreachBatch(write), available_now)
 
 
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*MONTHLY_OUTPUT.fieldNames())
+    stored = T.StructType([*MONTHLY_OUTPUT.fields, T.StructField("batch_id", T.LongType())])
+    return read_keyed(spark, target, stored, MONTH_KEY, ("batch_id",)).drop("batch_id")
 
 
 # Weather payloads ----------------------------------------------------------------
 
-PAYLOAD_STORED = (*weather_payloads.PAYLOAD_DAILY_COLUMNS, "fetched_at", "request_id")
+PAYLOAD_STORED = T.StructType(
+    [
+        T.StructField("zone", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("date", T.DateType()),
+        *[T.StructField(c, T.DoubleType()) for c in weather_payloads.PAYLOAD_DAILY_COLUMNS[3:]],
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("request_id", T.LongType()),
+    ]
+)
 
 
 def _latest_fetch_rows(df: DataFrame) -> DataFrame:
     return weather_payloads.latest_fetch(df).dropDuplicates(list(DAILY_KEY))
 
 
-def ingest_payload_batch(spark: SparkSession, batch: DataFrame, target: str, quarantine: str, batch_id: int) -> None:
+def ingest_payload_batch(batch: DataFrame, target: str, quarantine: str, batch_id: int) -> None:
     """Parse one batch of payloads: quarantine the failed ones, merge the daily rows by station-year fetch."""
     parsed = weather_payloads.parse_payloads(batch)
     failed = parsed.filter(~F.col("usable")).select(
         "request_id", "status", F.lit(batch_id).cast("long").alias("batch_id")
     )
     failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
-    rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED)
-    merge_table(spark, rows, target, _latest_fetch_rows, ("zone",))
+    rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED.fieldNames())
+    merge_keyed(rows, target, ("zone",))
 
 
 def run_payload_ingest(
@@ -202,13 +201,14 @@ def run_payload_ingest(
 ):
     """Stream landed weather payloads into daily rows; failed payloads go to ``quarantine``."""
     writer = payloads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: ingest_payload_batch(spark, batch, target, quarantine, batch_id)
+        lambda batch, batch_id: ingest_payload_batch(batch, target, quarantine, batch_id)
     )
     return _run(writer, available_now)
 
 
 def read_payload_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*weather_payloads.PAYLOAD_DAILY_COLUMNS)
+    rows = spark.read.schema(PAYLOAD_STORED).parquet(target)
+    return _latest_fetch_rows(rows).select(*weather_payloads.PAYLOAD_DAILY_COLUMNS)
 
 
 def read_payload_arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,84 +1,49 @@
-"""Keyed tables on plain Parquet: merge arrivals so the latest (or first) row per key wins.
+"""Keyed tables on plain Parquet: arrivals are appended, and readers see one row per key.
 
-A merge reads the target rows of the partitions the arrivals touch (the
-partition values are few, bounded by the partition count, and become a
-partition filter on the scan), unions the arrivals, resolves one version per
-key (``max_by`` / ``min_by`` as a partial-plus-final aggregate, or any other
-rule), cuts the lineage with a reliable ``checkpoint()`` in the session's
-shared checkpoint folder and overwrites only those partitions (dynamic
-partition overwrite). Merging is idempotent and order-free: merging the same
-arrivals again, in any batching, leaves the same table, so a job stopped
-mid-way is simply rerun.
+Merging arrivals into a keyed table only adds files, so its cost follows the arrivals, not the history,
+and nothing that is already in the table is ever overwritten. The reader picks the latest (or first) row
+of each key with a partial-plus-final aggregate. Arrivals that are merged again after a stop, in any
+batching, are resolved like any others and leave the table as it was.
+
+:func:`compact_keyed` writes the resolved rows to a new place when a table has gathered many versions;
+its readers and writers then move there.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonalyst.operators.clean import first_per_key, latest_per_key
-from zonalyst.plans.storage import shared_root
-
-
-def table_exists(path: str) -> bool:
-    """Whether a Parquet table has been committed at ``path``."""
-    return os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
-
 
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a keyed table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
 
+def merge_keyed(arrivals: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Merge ``arrivals`` into the keyed table at ``path``, which is made if it isn't there."""
+    arrivals.write.mode("append").partitionBy(*partition_by).parquet(path)
 
-def _touched(current: DataFrame, arrivals: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    first = partition_by[0]
-    values = [r[0] for r in arrivals.select(first).distinct().collect()]
-    pruned = current.filter(F.col(first).isin(values)) if values else current.limit(0)
-    if len(partition_by) > 1:
-        pruned = pruned.join(arrivals.select(*partition_by).distinct(), list(partition_by), "left_semi")
-    return pruned
 
+def read_keyed(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str], keep: str = "latest"
+) -> DataFrame:
+    """One row per key: the one with the largest ``order``, or with ``keep='first'`` the smallest.
 
-def merge_table(
-    spark: SparkSession,
-    arrivals: DataFrame,
-    path: str,
-    resolve: Callable[[DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Merge ``arrivals`` into the table at ``path``; ``resolve`` picks the surviving rows of target ∪ arrivals."""
-    shared_root(spark)
-    columns = arrivals.columns
-    if table_exists(path):
-        current = read_keyed(spark, path, columns)
-        if partition_by:
-            current = _touched(current, arrivals, partition_by)
-        combined = current.unionByName(arrivals)
-    else:
-        combined = arrivals
-    merged = resolve(combined).select(*columns).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    The declared schema also types the partition columns, so a zone named ``007`` stays a string.
+    """
+    pick = latest_per_key if keep == "latest" else first_per_key
+    return pick(spark.read.schema(schema).parquet(path).select(*schema.fieldNames()), keys, order)
 
 
-def merge_keyed(
+def compact_keyed(
     spark: SparkSession,
-    arrivals: DataFrame,
     path: str,
+    new_path: str,
+    schema: T.StructType,
     keys: Sequence[str],
     order: Sequence[str],
     partition_by: Sequence[str] = (),
     keep: str = "latest",
 ) -> None:
-    """Merge ``arrivals`` into the keyed table at ``path``.
-
-    ``keep='latest'`` keeps the row with the largest ``order`` per key (an
-    upsert); ``keep='first'`` keeps the smallest (first delivery wins).
-    """
-    pick = latest_per_key if keep == "latest" else first_per_key
-    merge_table(spark, arrivals, path, lambda df: pick(df, keys, order), partition_by)
+    """Write the table's current rows, without older versions, to ``new_path``; it must not exist yet."""
+    read_keyed(spark, path, schema, keys, order, keep).write.partitionBy(*partition_by).parquet(new_path)
