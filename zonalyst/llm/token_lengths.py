@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalyst.llm.fragments import encode_documents
+from zonalyst.llm.rows import written
 
 BLOCK = 1024  # lengths summed together before the sums over blocks
 
@@ -25,6 +26,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     the row below it. Lengths that are null are left out; no rows give no rows.
     """
     counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    counts = written(counts, "length-counts")  # small, and read twice below
     counts = counts.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
