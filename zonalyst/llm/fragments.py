@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from zonalyst.llm.rows import text_bytes
 
 SPACES = b" \t\n\v\f\r"
-SEPARATOR = 0xFF  # never occurs in UTF-8
-CACHE_BYTES = 150 << 20  # memory for remembered fragments before a worker starts afresh
+CACHE_BYTES = 150 << 20  # memory for the fragments that a worker remembers
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -72,6 +71,7 @@ class FragmentEncoder:
             self.tokens[i] = added[i] if i in added else bytes(alphabet[c] for c in token)
         self.cuts = cut_table(self.tokens).ravel()
         self.cache: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # fragments return from here when they recur
         self.cached = 0
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
@@ -88,33 +88,35 @@ class FragmentEncoder:
         cut[ends] = True
         cut[0] = False
         at = np.flatnonzero(cut)
-        spread = np.full(len(body) + len(at), SEPARATOR, dtype=np.uint8)
-        held = np.ones(len(spread), dtype=bool)
-        held[at + np.arange(len(at))] = False
-        spread[held] = body
-        fragments = spread.tobytes().split(b"\xff")
-        encoded = list(map(self.cache.get, fragments))
-        if None in encoded:
-            self._learn({f for f, ids in zip(fragments, encoded) if ids is None})
-            encoded = [self.cache[f] if ids is None else ids for f, ids in zip(fragments, encoded)]
-        start = 0
-        for stop in np.searchsorted(at, ends, side="right").tolist():
-            yield b"".join(encoded[start:stop])
+        if not len(at):
+            yield from (b"" for _ in texts)
+            return
+        edges = np.concatenate([[0], at]).astype(np.int64)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(body)]
+        fragments = pa.Array.from_buffers(pa.large_binary(), len(at), buffers).dictionary_encode()
+        distinct = fragments.dictionary.to_pylist()
+        self._learn([f for f in distinct if f not in self.cache])
+        ids = pa.array(map(self.cache.__getitem__, distinct), pa.large_binary()).take(fragments.indices)
+        id_ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)
+        start, joined = 0, memoryview(ids.buffers()[2])
+        for stop in id_ends[np.searchsorted(at, ends, side="right")].tolist():
+            yield bytes(joined[start:stop])
             start = stop
 
-    def _learn(self, missing: set[bytes]) -> None:
-        new = list(missing)
+    def _learn(self, missing: list[bytes]) -> None:
+        self.cache.update((f, self.older[f]) for f in missing if f in self.older)
+        new = [f for f in missing if f not in self.older]
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
             ids = self.tokenizer.encode_batch_fast([f.decode("utf-8", "replace") for f in part], add_special_tokens=False)
             for fragment, encoding in zip(part, ids):
                 self.cache[fragment] = np.array(encoding.ids, dtype="<u4").tobytes()
-        self.cached += sum(len(f) for f in new) + 200 * len(new)
+        self.cached += sum(map(len, missing)) + 200 * len(missing)
 
     def forget_if_full(self) -> None:
-        """Start a fresh cache once this one has outgrown its bound; only speed depends on it."""
-        if self.cached > CACHE_BYTES:
-            self.cache, self.cached = {}, 0
+        """Drop fragments not seen for long once the cache fills its bound; only speed depends on it."""
+        if self.cached > CACHE_BYTES // 2:
+            self.older, self.cache, self.cached = self.cache, {}, 0
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``, as the tokenizer decodes them with special tokens kept."""
