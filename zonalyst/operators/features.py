@@ -55,6 +55,36 @@ def feature_table(
     return joined.select(*FEATURE_COLUMNS)
 
 
+def factor_impacts(table: DataFrame) -> DataFrame:
+    """How crop yield moves with each factor of a feature table, per zone and crop.
+
+    One row per zone, crop and factor. ``observations`` counts the years in which the factor is known, and
+    only these are used: ``correlation`` is Pearson's, ``yield_change`` the least-squares slope in kg/ha
+    per unit. Both are null with fewer than two observations, the slope also for a constant factor and
+    the correlation if either side is constant.
+    """
+    factors = [c for c in FEATURE_COLUMNS if c not in ("zone", "year", "crop", "yield_kg_per_ha")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).cast("double").alias("x")) for c in factors])
+    long = table.select("zone", "crop", F.col("yield_kg_per_ha").alias("y"), F.inline(pairs))
+    known = long.withColumn("y", F.when(F.col("x").isNotNull(), F.col("y")))
+    found = known.groupBy("zone", "crop", "factor").agg(
+        F.count("x").alias("observations"),
+        F.covar_pop("x", "y").alias("joint"),
+        (F.stddev_pop("x") * F.stddev_pop("y")).alias("spread"),
+        F.regr_slope("y", "x").alias("slope"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
+    )
+    return found.select(
+        "zone",
+        "crop",
+        "factor",
+        "observations",
+        F.when(F.col("x_varies") & F.col("y_varies"), F.try_divide("joint", "spread")).alias("correlation"),
+        F.when(F.col("x_varies"), F.col("slope")).alias("yield_change"),
+    )
+
+
 def training_sequences(
     monthly_zone: DataFrame,
     length: int = 12,

@@ -215,6 +215,23 @@ def build_feature_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def climate_crop_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How zone crop yields move with climate, CO2 and food indicators, over every year with climate and yield.
+
+    The joined yearly table is written; years without CO2 or indicators stay in it.
+    """
+    path = os.path.join(run_folder(spark, "climate_crop_impact"), "climate_crop_years")
+    table = features.feature_table(
+        weather.annual_from_daily(spark, tables_dir),
+        _crop_yields(spark, tables_dir),
+        co2.annual_co2(co2.ingest_co2_text(_co2_lines(spark, tables_dir))),
+        indicators.ingest_food_indicators(read_table(spark, tables_dir, "indicator_payloads")),
+        how="left",
+    )
+    write_table(table, path)
+    return features.factor_impacts(spark.read.schema(table.schema).parquet(path))
+
+
 def build_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 12-month samples per zone with next month's temperature as target, written together; only daily weather is read."""
     samples = features.training_sequences(rollup.monthly_zone_climate(weather.cleaned_daily(spark, tables_dir)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonalyst.operators import audits, clean, rollup
 from zonalyst.schemas import MEASURES, WEATHER_DAILY
+from zonalyst.sources import station_files
 from zonalyst.sources.tables import read_table, write_table, written_by_zone
 from zonalyst.plans.storage import run_folder, shared_root
 from zonalyst.streaming.keyed import merge_keyed, read_keyed
@@ -84,6 +85,21 @@ def latest_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_keyed(spark, target, WEATHER_DAILY, ("zone", "city", "date"), ("seq",)).select(*RAW_COLUMNS)
 
 
+def clean_raw_station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned daily weather from raw station files under any known column names; the table is written.
+
+    Fails when no file counts as raw station data.
+    """
+    lines = read_table(spark, tables_dir, "raw_file_lines")
+    folder = run_folder(spark, "clean_raw_station_files")
+    layouts = station_files.file_layouts(lines, read_table(spark, tables_dir, "column_names"))
+    write_table(layouts, os.path.join(folder, "layouts"))
+    layouts = spark.read.schema(layouts.schema).parquet(os.path.join(folder, "layouts"))
+    if layouts.isEmpty():
+        raise FileNotFoundError(f"no raw station files in {tables_dir}")
+    return written_by_zone(clean.clean_daily(station_files.station_rows(lines, layouts)), os.path.join(folder, "daily"))
+
+
 def interpolate_station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily row with sentinels as null and gaps linearly interpolated by row position per station."""
     base = clean.nullify_sentinel(raw_daily(spark, tables_dir))

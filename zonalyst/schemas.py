@@ -104,6 +104,19 @@ ZONE_ADVICE = T.StructType(
     [T.StructField("zone", T.StringType()), T.StructField("advice", T.StringType())]
 )
 
+RAW_FILE_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+COLUMN_NAMES = T.StructType(
+    [T.StructField("name", T.StringType()), T.StructField("column", T.StringType())]
+)
+
 # Table name -> declared schema of the landed inputs.
 TABLES: dict[str, T.StructType] = {
     "weather_daily": WEATHER_DAILY,
@@ -116,6 +129,8 @@ TABLES: dict[str, T.StructType] = {
     "item_names": ITEM_NAMES,
     "crop_multipliers": CROP_MULTIPLIERS,
     "zone_advice": ZONE_ADVICE,
+    "raw_file_lines": RAW_FILE_LINES,
+    "column_names": COLUMN_NAMES,
 }
 
 

@@ -49,6 +49,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     usable = (F.col("status") == 200) & F.col("__j._corrupt_record").isNull() & params.isNotNull()
     return out.select(
         "request_id",
+        "region",
+        "body",
         normalize_zone(F.col("region")).alias("zone"),
         "city",
         "latitude",

@@ -184,9 +184,9 @@ def ingest_payload_batch(batch: DataFrame, target: str, quarantine: str, batch_i
     """Parse one batch of payloads: quarantine the failed ones, merge the daily rows by station-year fetch."""
     parsed = weather_payloads.parse_payloads(batch)
     failed = parsed.filter(~F.col("usable")).select(
-        "request_id", "status", F.lit(batch_id).cast("long").alias("batch_id")
+        *WEATHER_PAYLOADS.fieldNames()
     )
-    failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
+    failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
     rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED.fieldNames())
     merge_keyed(rows, target, ("zone",))
 
@@ -211,5 +211,11 @@ def read_payload_rows(spark: SparkSession, target: str) -> DataFrame:
     return _latest_fetch_rows(rows).select(*weather_payloads.PAYLOAD_DAILY_COLUMNS)
 
 
+def read_payload_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The payloads that were set aside, unchanged, with the ``batch`` that did so."""
+    stored = T.StructType([*WEATHER_PAYLOADS.fields, T.StructField("batch", T.LongType())])
+    return spark.read.schema(stored).parquet(quarantine).select(*stored.fieldNames())
+
+
 def read_payload_arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_arrivals(spark, folder, WEATHER_PAYLOADS, max_files_per_trigger)
