@@ -11,7 +11,7 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 TESTS = os.path.dirname(os.path.abspath(__file__))
 
-# Python workers import the package (stateful streaming step), so it must be on their path too.
+# Python workers import the package, so it must be on their path too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, TESTS, os.environ.get("PYTHONPATH", "")) if p)
 for path in (REPO, TESTS):
     if path not in sys.path:

@@ -50,24 +50,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return os.path.join(shared_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would), once per context.
-
-    Steps that run Python on executors (the stateful streaming roll-up)
-    pickle their functions by reference to this package. The small zip is built
-    beside the driver program, and Spark hands it to the executors.
-    """
-    import shutil
-
-    import zonalyst
-
-    sc = spark.sparkContext
-    if getattr(sc, "_zonalyst_shipped", False):
-        return
-    package_dir = os.path.dirname(os.path.abspath(zonalyst.__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="zonalyst-"), "zonalyst")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="zonalyst")
-    sc.addPyFile(archive)
-    sc._zonalyst_shipped = True

@@ -10,7 +10,7 @@ exactly-once results.
 * :func:`run_first_delivery` - daily rows, first delivery per station-day
   wins; later deliveries and repeats are dropped, late rows are accepted.
 * :func:`run_monthly_rollup` - station-month roll-up kept current as late
-  rows and corrections arrive; per-month day state lives in the state store.
+  rows and corrections arrive; the latest version of each day lives in the state store.
 * :func:`run_payload_ingest` - landed weather payloads parsed to daily rows,
   a later fetch of a station-year replacing the earlier one; failed payloads
   go to a quarantine table.
@@ -19,17 +19,15 @@ exactly-once results.
 from __future__ import annotations
 
 import os
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zonalyst.operators.clean import first_per_key, nullify_sentinel
-from zonalyst.plans.storage import ship_package
 from zonalyst.schemas import WEATHER_DAILY, WEATHER_PAYLOADS
 from zonalyst.sources import weather_payloads
 from zonalyst.streaming.keyed import merge_keyed, read_keyed
-from zonalyst.streaming.month_state import update_month
 
 DAILY_KEY = ("zone", "city", "date")
 
@@ -101,35 +99,33 @@ MONTHLY_OUTPUT = T.StructType(
     ]
 )
 
-# Per station-month state: the latest known version of each day.
-MONTH_STATE = T.StructType(
-    [
-        T.StructField("days", T.ArrayType(T.IntegerType())),
-        T.StructField("seqs", T.ArrayType(T.LongType())),
-        T.StructField("temps", T.ArrayType(T.DoubleType())),
-        T.StructField("rains", T.ArrayType(T.DoubleType())),
-    ]
-)
-
 
 def monthly_updates(arrivals: DataFrame) -> DataFrame:
     """The stream of station-month roll-ups, one updated row per month touched by a batch.
 
-    Sentinels and NaN become null on the JVM side before the stateful step;
-    the state is keyed by station-month, so no late row is ever discarded.
+    A streaming aggregate keeps the latest version (largest seq) of each day of the month, so its state
+    holds at most 31 entries however many corrections arrive, and no late row is ever discarded. The row
+    counts the days, averages the known temperatures and sums the known rain (0 when none).
     """
-    rows = nullify_sentinel(arrivals, ("temperature", "precipitation")).select(
-        "zone",
-        "city",
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"),
-        "seq",
-        "temperature",
-        "precipitation",
+    version = F.struct("seq", "temperature", "precipitation")
+    day_of_month = F.dayofmonth("date")
+    latest = (
+        nullify_sentinel(arrivals, ("temperature", "precipitation"))
+        .groupBy("zone", "city", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(*[F.max(F.when(day_of_month == d, version)).alias(f"day_{d}") for d in range(1, 32)])
     )
-    return rows.groupBy(*MONTH_KEY).applyInPandasWithState(
-        update_month, MONTHLY_OUTPUT, MONTH_STATE, "update", GroupStateTimeout.NoTimeout
+    days = F.array_compact(F.array(*[f"day_{d}" for d in range(1, 32)]))
+    months = latest.select(*MONTH_KEY, days.alias("days"))
+
+    def total(measure: str) -> Column:
+        return F.aggregate(F.array_compact(F.col(f"days.{measure}")), F.lit(0.0), lambda a, b: a + b)
+
+    known = F.size(F.array_compact(F.col("days.temperature")))
+    return months.select(
+        *MONTH_KEY,
+        F.size("days").cast("long").alias("days"),
+        F.try_divide(total("temperature"), known).alias("temperature_mean"),
+        total("precipitation").alias("precipitation_sum"),
     )
 
 
@@ -145,7 +141,6 @@ def run_monthly_rollup(
     The per-month state goes to the RocksDB state store unless the session
     names another provider, so state size is bounded by disk, not heap.
     """
-    ship_package(spark)
     if not spark.conf.get(_STATE_PROVIDER, None):
         spark.conf.set(_STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
