@@ -17,7 +17,7 @@ from conftest import tables
 from zonalyst.operators import clean, models, rollup
 from zonalyst.plans import datasets, weather
 from zonalyst.schemas import WEATHER_DAILY, WEATHER_PAYLOADS
-from zonalyst.sources import crops, weather_payloads
+from zonalyst.sources import co2, crops, weather_payloads
 from zonalyst.sources import tables as sources
 from zonalyst.streaming import jobs
 from zonalyst.streaming.keyed import compact_keyed, merge_keyed, read_keyed
@@ -115,10 +115,75 @@ def test_payload_parsing_latest_fetch_and_quarantine(spark):
     assert [(r["zone"], r["date"], r["temperature"], r["temperature_max"], r["precipitation"]) for r in daily] == [
         ("coastal_delta", dt.date(2000, 1, 1), 21.0, 26.0, None)
     ]
-    bad = {r["request_id"]: r["reason"] for r in weather_payloads.quarantined_payloads(payloads).collect()}
+    parsed = weather_payloads.parse_payloads(payloads)
+    bad = {r["request_id"]: r["reason"] for r in weather_payloads.quarantined_payloads(parsed).collect()}
     assert bad == {3: "unparsable", 4: "status"}
 
 
+ODD_BODIES = {  # made-up responses: an odd member or value costs only itself, a broken body is set aside
+    1: '{"properties":{"parameter":{"T2M":{"20000101":1.5,"20000102":2},"note":"text","T2M_MAX":"none"}}}',
+    2: '{"properties":{"parameter":{"T2M":{"20000101":"abc","20000102":true,"20000103":1e999,"20000104":4,"x":5}}}}',
+    3: '{"properties":{"parameter":{"T2M":{"20000101":1}}}} tail',
+    4: '{"properties":{"parameter":{"T2M":{"20000101":1}}}},{}',
+    5: '{"properties":{"parameter":"T2M"}}',
+    6: '{"properties":{"parameter":{"T2M_MAX":{"20000101":1}}}}',
+    7: None,
+}
+
+
+def _odd_payloads(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    return spark.createDataFrame([(i, "Z", f"C{i}", 1.0, 2.0, t0, 200, body) for i, body in ODD_BODIES.items()], WEATHER_PAYLOADS)
+
+
+def test_odd_payload_values_cost_only_themselves(spark):
+    rows = weather_payloads.ingest_weather_json(_odd_payloads(spark)).collect()
+    got = {(r["city"], r["date"].day): r["temperature"] for r in rows}
+    assert got == {("C1", 1): 1.5, ("C1", 2): 2.0, ("C2", 1): None, ("C2", 2): None, ("C2", 3): None, ("C2", 4): 4.0}
+    assert all(r["temperature_max"] is None for r in rows)
+    bad = weather_payloads.quarantined_payloads(weather_payloads.parse_payloads(_odd_payloads(spark))).collect()
+    assert sorted(r["request_id"] for r in bad) == [3, 4, 5, 7]
+
+
+def test_payload_batch_sets_the_same_bodies_aside_unchanged(spark, scratch_dir):
+    daily, quarantine = f"{scratch_dir}/daily", f"{scratch_dir}/quarantine"
+    jobs.ingest_payload_batch(_odd_payloads(spark), daily, quarantine, 0)
+    bad = {r["request_id"]: r["body"] for r in jobs.read_payload_quarantine(spark, quarantine).collect()}
+    assert bad == {i: ODD_BODIES[i] for i in (3, 4, 5, 7)}
+    assert jobs.read_payload_rows(spark, daily).count() == 6
+
+
+def test_overlong_numbers_never_stop_a_parser(spark):
+    long = "99999999999"
+    record = {"item": "Yam", "unit": "kg/ha", "area": "Z"}
+    body = json.dumps({"data": [{**record, "year": long, "value": "1"}, {**record, "year": "1995", "value": long}, {**record, "year": "1996", "value": "1e999"}]})
+    payloads = spark.createDataFrame([(1, "yield", dt.datetime(2024, 1, 1), body)], "request_id long, element string, fetched_at timestamp, body string")
+    names = spark.createDataFrame([("Yam", "Yams")], "item string, crop string")
+    assert [(r["year"], r["yield_kg_per_ha"]) for r in crops.ingest_crop_json(payloads, names).collect()] == [(1995, float(long))]
+    fields = '"QCL","Crops","1","R","5412","Yield","100","Yam","1","{year}","kg/ha","7","A","x",""'
+    lines = spark.createDataFrame([(1, fields.format(year=long)), (2, fields.format(year="1995"))], "line_no long, line string")
+    assert [tuple(r) for r in crops.ingest_crop_csv(lines, names).collect()] == [(1995, "Yams", 7.0)]
+
+    record = "{} {} 1995.1 360.5 360.1 {} 0.1 0.1"
+    odd = [(long, 1, 5), ("2147483647", 1, 5), ("10000", 1, 5), (1995, long, 5), (1995, 2, long), (1995, 3, 5)]
+    lines = spark.createDataFrame([(i, record.format(*f)) for i, f in enumerate(odd)], "line_no long, line string")
+    assert [(r["month"], r["ndays"]) for r in co2.ingest_co2_text(lines).orderBy("month").collect()] == [(2, None), (3, 5)]
+    assert [r["date"] for r in co2.ingest_co2_valid(lines).orderBy("date").collect()] == [dt.date(1995, 2, 1), dt.date(1995, 3, 1)]
+
+
+def test_national_production_fills_in_one_missing_value(spark):
+    fields = '"QCL","Crops","1","R","1","{}","100","{}","1","1995","t","{}","A","x",""'
+    values = [  # A: all known, production delivered twice; B: area follows; C: production follows; D: area unknown; E: yield 0
+        ("Production", "A", 10), ("Production", "A", 30), ("Area harvested", "A", 10), ("Yield", "A", 9999),
+        ("Production", "B", 6), ("Yield", "B", 2000), ("Area harvested", "C", 5), ("Yield", "C", 1000),
+        ("Production", "D", 7), ("Production", "E", 7), ("Yield", "E", 0), ("Seed", "F", 7), ("Production", "F", "n/a"),
+    ]
+    lines = spark.createDataFrame([(i, fields.format(*v)) for i, v in enumerate(values)], "line_no long, line string")
+    names = spark.createDataFrame([(i, "Roots") for i in "ABCDEF"], "item string, crop string")
+    got = [tuple(r) for r in crops.national_production(lines, names).collect()]
+    assert got == [(1995, "Roots", 31.0, 18.0, pytest.approx(31000 / 18), 3, 2)]
+
+
 def test_crop_records_units_items_and_years(spark):
     body = json.dumps(
         {

@@ -72,6 +72,75 @@ def normal_two_sided_p(z: Column) -> Column:
     return F.when(z.isNull(), F.lit(None).cast("double")).when(az > _NORMAL_CUTOFF, F.lit(0.0)).otherwise(p)
 
 
+def ln_gamma(x: Column) -> Column:
+    """Natural logarithm of the gamma function for ``x`` > 0: Stirling's series at x + 10, and the recurrence back to x."""
+    y = x + 10.0
+    w = 1.0 / (y * y)
+    tail = (1 / 12.0 - w * (1 / 360.0 - w * (1 / 1260.0 - w * (1 / 1680.0 - w / 1188.0)))) / y
+    steps = F.aggregate(F.sequence(F.lit(0), F.lit(9)), F.lit(0.0), lambda a, k: a + F.ln(x + k.cast("double")))
+    return (y - 0.5) * F.ln(y) - y + 0.9189385332046727 + tail - steps
+
+
+def gamma_share_below(x: Column, shape: Column) -> Column:
+    """Share of a gamma distribution of the given shape and scale 1 that lies below ``x``; 0 for ``x`` <= 0.
+
+    The series of the lower incomplete gamma function (Abramowitz and Stegun, 6.5.29), with as many terms
+    as its largest ones need. Shapes above 1e5 are so close to normal that the Wilson-Hilferty cube root is exact
+    to 1e-8.
+    """
+    steep = F.sqrt(shape)
+    far = x > shape + 12.0 * steep + 60.0
+    many = shape > 1e5
+    terms = F.when(far | many | (x <= 0), 1).otherwise(F.ceil(F.greatest(x - shape, F.lit(0.0)) + 9.0 * steep + 60.0)).cast("int")
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+
+    def add(acc: Column, k: Column) -> Column:
+        term = acc["term"] * x / (shape + k.cast("double"))
+        return F.struct(term.alias("term"), (acc["sum"] + term).alias("sum"))
+
+    series = F.aggregate(F.sequence(F.lit(1), terms), start, add, lambda acc: acc["sum"])
+    share = F.exp(shape * F.ln(x) - x - ln_gamma(shape + 1.0)) * series
+    cube = 3.0 * steep * (F.cbrt(x / shape) - 1.0 + 1.0 / (9.0 * shape))
+    upper = normal_two_sided_p(cube) / 2.0
+    near_normal = F.when(cube > 0, 1.0 - upper).otherwise(upper)
+    return F.when(x <= 0, 0.0).when(far, 1.0).when(many, near_normal).when(share > 1.0, 1.0).otherwise(share)
+
+
+# Wichura's rational approximation of the normal quantile (algorithm AS 241): numerator and denominator,
+# constant term first, for probabilities within 0.425 of one half, and for those further out.
+_QUANTILE_MIDDLE = (
+    (3.3871328727963666080, 133.14166789178437745, 1971.5909503065514427, 13731.693765509461125,
+     45921.953931549871457, 67265.770927008700853, 33430.575583588128105, 2509.0809287301226727),
+    (1.0, 42.313330701600911252, 687.18700749205790830, 5394.1960214247511077,
+     21213.794301586595867, 39307.895800092710610, 28729.085735721942674, 5226.4952788528545610),
+)
+_QUANTILE_OUTER = (
+    (1.42343711074968357734, 4.63033784615654529590, 5.76949722146069140550, 3.64784832476320460504,
+     1.27045825245236838258, 0.241780725177450611770, 0.0227238449892691845833, 0.000774545014278341407640),
+    (1.0, 2.05319162663775882187, 1.67638483018380384940, 0.689767334985100004550,
+     0.148103976427480074590, 0.0151986665636164571966, 0.000547593808499534494600, 1.05075007164441684324e-9),
+)
+
+
+def normal_quantile(p: Column, limit: float = 5.0) -> Column:
+    """The standard normal quantile of ``p``, kept within ``limit`` (at most 5) on both sides."""
+
+    def ratio(tables, x: Column) -> Column:
+        sums = []
+        for table in tables:
+            value = F.lit(table[-1])
+            for c in reversed(table[:-1]):
+                value = value * x + c
+            sums.append(value)
+        return sums[0] / sums[1]
+
+    q = p - 0.5
+    out = F.sqrt(-F.ln(F.greatest(F.least(p, 1.0 - p), F.lit(1e-10)))) - 1.6
+    far = F.signum(q) * ratio(_QUANTILE_OUTER, out)
+    z = F.when(F.abs(q) <= 0.425, q * ratio(_QUANTILE_MIDDLE, 0.180625 - q * q)).otherwise(far)
+    return F.when(z > limit, limit).when(z < -limit, -limit).otherwise(z)
+
+
 def round_half_away(c: Column, places: int) -> Column:
     """Round half away from zero to ``places`` decimals, as the exact decimal value would round.
 

@@ -262,9 +262,13 @@ def clean_daily(
     df: DataFrame,
     measures: Sequence[str] = MEASURES,
     sentinel: float = SENTINEL,
+    coordinates: Sequence[str] = COORDINATES,
 ) -> DataFrame:
     """Clean raw daily weather into one gap-filled row per station and day.
 
+    A caller that reads few ``measures`` or ``coordinates`` names them: the others are left out, and as
+    both passes over the rows then need the same columns, they share one scan and one exchange.
+
     Steps, in order: sentinel and NaN to null; per station (zone, city),
     rows in (date, seq) order with repeats kept, linear interpolation of the
     measures; remaining nulls of measures and coordinates filled with the
@@ -277,8 +281,8 @@ def clean_daily(
     fill means come from :func:`means_after_interpolation`, a one-row
     aggregate that reads the same exchange, used as a scalar subquery.
     """
-    require_columns(df, ["zone", "city", "date", "seq", *COORDINATES], "daily weather")
-    base = nullify_sentinel(df, (*COORDINATES, *measures), sentinel)
+    require_columns(df, ["zone", "city", "date", "seq", *coordinates], "daily weather")
+    base = nullify_sentinel(df, (*coordinates, *measures), sentinel)
     for m in measures:
         if m not in base.columns:
             base = base.withColumn(m, F.lit(None).cast("double"))
@@ -287,12 +291,12 @@ def clean_daily(
         "__first_of_day", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
     )
     interpolated = interpolate_gaps(base, measures)
-    means = one_row(means_after_interpolation(base.drop("__first_of_day"), measures, COORDINATES))
-    fill = (*measures, *COORDINATES)
+    means = one_row(means_after_interpolation(base.drop("__first_of_day"), measures, coordinates))
+    fill = (*measures, *coordinates)
     filled = interpolated.withColumns({c: F.coalesce(F.col(c), means[f"__mean_{c}"]) for c in fill})
     kept = filled.filter(F.col("__first_of_day"))
     out = add_season(add_calendar(kept))
-    return out.select(*CLEAN_COLUMNS)
+    return out.select(*[c for c in CLEAN_COLUMNS if c in fill or c not in (*MEASURES, *COORDINATES)])
 
 
 QUARANTINE_RULES = ("nan_value", "temperature_order", "negative_rain", "out_of_range")

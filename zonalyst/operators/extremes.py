@@ -42,7 +42,7 @@ def _share_above(value: Column, threshold: Column) -> Column:
     return F.when(known > 0, F.lit(100.0) * above / known)
 
 
-def _run_length(flag: Column, pos: Column, w: Window) -> Column:
+def run_length(flag: Column, pos: Column, w: Window) -> Column:
     """Length of the run of ``flag`` rows ending at this row (0 when the row is not flagged).
 
     The run starts after the last row that was not flagged (null counts as
@@ -75,8 +75,8 @@ def _with_row_features(daily: DataFrame, wet_mm: float, rx_days: int) -> DataFra
     )
     return out.withColumns(
         {
-            "__dry_run": _run_length(F.col("precipitation") < wet_mm, F.col("__pos"), w),
-            "__wet_run": _run_length(F.col("precipitation") >= wet_mm, F.col("__pos"), w),
+            "__dry_run": run_length(F.col("precipitation") < wet_mm, F.col("__pos"), w),
+            "__wet_run": run_length(F.col("precipitation") >= wet_mm, F.col("__pos"), w),
         }
     )
 

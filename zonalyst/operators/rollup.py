@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalyst.functions.scalar import one_row
+from zonalyst.schemas import COORDINATES
 
 _D = "double"
 
@@ -23,8 +24,8 @@ def monthly_stats(daily: DataFrame) -> DataFrame:
 
     ``temperature_max`` and ``temperature_min`` are the highest and lowest
     daily *mean*; the means of daily Tmax and Tmin are
-    ``temperature_max_mean`` and ``temperature_min_mean``. Coordinates come
-    from the month's earliest day; ``month_year`` is the month's first day.
+    ``temperature_max_mean`` and ``temperature_min_mean``. Coordinates, if
+    ``daily`` has them, come from the month's earliest day; ``month_year`` is the month's first day.
     """
     t, r = F.col("temperature"), F.col("precipitation")
     return daily.groupBy("zone", "city", "year", "month").agg(
@@ -41,8 +42,7 @@ def monthly_stats(daily: DataFrame) -> DataFrame:
         F.avg("relative_humidity").alias("relative_humidity_mean"),
         F.avg("wind_speed").alias("wind_speed_mean"),
         F.avg("solar_radiation").alias("solar_radiation_mean"),
-        F.min_by("latitude", "date").alias("latitude"),
-        F.min_by("longitude", "date").alias("longitude"),
+        *[F.min_by(c, "date").alias(c) for c in COORDINATES if c in daily.columns],
     ).withColumn("month_year", F.make_date("year", "month", F.lit(1)))
 
 

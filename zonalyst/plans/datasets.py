@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonalyst.operators import anomalies, features, rollup
+from zonalyst.operators import anomalies, features, hazards, rollup
 from zonalyst.plans import weather
 from zonalyst.plans.storage import path_exists, run_folder
 from zonalyst.schemas import MEASURES, STATION_SITES
@@ -26,13 +26,15 @@ from zonalyst.streaming.keyed import merge_keyed, read_keyed
 def ingest_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical daily rows from landed point-weather payloads; failed ones go to quarantine.
 
-    Writes the daily rows partitioned by zone and the quarantine table, and
-    returns the daily rows from the written table.
+    The parsed payloads are written first: the daily rows, partitioned by zone, and the quarantine
+    table are both made from them, so each body is parsed once. Returns the daily rows as written.
     """
-    payloads = read_table(spark, tables_dir, "weather_payloads")
     folder = run_folder(spark, "ingest_weather_payloads")
-    write_table(weather_payloads.quarantined_payloads(payloads), os.path.join(folder, "quarantine"))
-    return written_by_zone(weather_payloads.ingest_weather_json(payloads), os.path.join(folder, "daily"))
+    parsed = weather_payloads.parse_payloads(read_table(spark, tables_dir, "weather_payloads")).drop("body")
+    write_table(parsed, os.path.join(folder, "parsed"))
+    parsed = spark.read.schema(parsed.schema).parquet(os.path.join(folder, "parsed"))
+    write_table(weather_payloads.quarantined_payloads(parsed), os.path.join(folder, "quarantine"))
+    return written_by_zone(weather_payloads.daily_rows(parsed), os.path.join(folder, "daily"))
 
 
 def combined_daily_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +161,14 @@ def rebuild_national_crop_yields(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(folder).select(*national.columns)
 
 
+def national_crop_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National harvest, area and area-weighted yield per year and crop from the statistics export; the table is written."""
+    folder = os.path.join(run_folder(spark, "national_crop_production"), "national_production")
+    national = crops.national_production(read_table(spark, tables_dir, "crop_export_lines"), read_table(spark, tables_dir, "item_names"))
+    write_table(national, folder)
+    return spark.read.parquet(folder).select(*national.columns)
+
+
 def allocate_to_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone crop yields as national yield times the crop and zone multiplier."""
     return crops.allocate_to_zones(_national(spark, tables_dir), read_table(spark, tables_dir, "crop_multipliers"))
@@ -232,6 +242,25 @@ def climate_crop_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.factor_impacts(spark.read.schema(table.schema).parquet(path))
 
 
+def harvest_season_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each harvest fell from its trend, beside the growing season it had.
+
+    The rainy season, drought and heat wave tables are written, and the review is made from them.
+    """
+    folder = run_folder(spark, "harvest_season_review")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, os.path.join(folder, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
+
+    daily = written(weather.cleaned_daily(spark, tables_dir, ("precipitation", "temperature_max"), ()), "daily")
+    seasons = written(hazards.rainy_seasons(daily), "rainy_seasons")
+    droughts = written(hazards.drought_index(daily), "drought_index")
+    waves = written(hazards.heat_waves(daily), "heat_waves")
+    yields = _crop_yields(spark, tables_dir).where("zone != 'national'")
+    return written(hazards.harvest_review(yields, seasons, droughts, waves), "harvest_review")
+
+
 def build_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 12-month samples per zone with next month's temperature as target, written together; only daily weather is read."""
     samples = features.training_sequences(rollup.monthly_zone_climate(weather.cleaned_daily(spark, tables_dir)))

@@ -10,11 +10,12 @@ them and Catalyst sees the whole lineage.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonalyst.operators import audits, clean, rollup
-from zonalyst.schemas import MEASURES, WEATHER_DAILY
+from zonalyst.operators import audits, clean, hazards, rollup
+from zonalyst.schemas import COORDINATES, MEASURES, WEATHER_DAILY
 from zonalyst.sources import station_files
 from zonalyst.sources.tables import read_table, write_table, written_by_zone
 from zonalyst.plans.storage import run_folder, shared_root
@@ -37,9 +38,11 @@ def raw_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_daily")
 
 
-def cleaned_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned daily weather: one gap-filled row per station and day."""
-    return clean.clean_daily(raw_daily(spark, tables_dir))
+def cleaned_daily(
+    spark: SparkSession, tables_dir: str, measures: Sequence[str] = MEASURES, coordinates: Sequence[str] = COORDINATES
+) -> DataFrame:
+    """Cleaned daily weather: one gap-filled row per station and day, with the named measures and coordinates."""
+    return clean.clean_daily(raw_daily(spark, tables_dir), measures, coordinates=coordinates)
 
 
 def monthly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def annual_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     executor recomputes from the checkpoint rather than from the raw rows.
     """
     shared_root(spark)
-    annual = rollup.annual_stats(monthly_rows(spark, tables_dir), with_anomalies=False)
+    monthly = rollup.monthly_stats(cleaned_daily(spark, tables_dir, coordinates=()))
+    annual = rollup.annual_stats(monthly, with_anomalies=False)
     return rollup.global_anomalies(annual.checkpoint(eager=True))
 
 
@@ -211,3 +215,18 @@ def approx_station_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate distinct station-days per zone and year, with exact row counts."""
     return rollup.approx_station_day_counts(raw_daily(spark, tables_dir))
 
+
+
+def rainy_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Onset, end, length, rain and longest dry spell of each station's rainy season per year."""
+    return hazards.rainy_seasons(cleaned_daily(spark, tables_dir, ("precipitation",), ()))
+
+
+def drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized three-month rain index per station and month, with the months that belong to a drought."""
+    return hazards.drought_index(cleaned_daily(spark, tables_dir, ("precipitation",), ()))
+
+
+def heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every heat wave per station, judged against what is normal for the time of year."""
+    return hazards.heat_waves(cleaned_daily(spark, tables_dir, ("temperature_max",), ()))

@@ -3,8 +3,8 @@
 Data lines hold whitespace-separated ``year month decimal_date average
 de_seasonalized ndays stdev uncertainty``; ``#`` lines and blank lines are
 skipped. Parsing is a projection over the lines (``split`` on runs of white
-space and ``try_cast``), so malformed lines give nulls or are filtered, never
-fail the job.
+space, :mod:`zonalyst.functions.numbers`), so malformed lines and overlong
+numbers give nulls or are filtered, never fail the job.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIELDS = ("year", "month", "decimal_date", "average", "de_seasonalized", "ndays", "stdev", "uncertainty")
+from zonalyst.functions.numbers import calendar_year, number, whole_number
 
-_INT = r"^[+-]?\d+$"
+FIELDS = ("year", "month", "decimal_date", "average", "de_seasonalized", "ndays", "stdev", "uncertainty")
 
 
 def _stripped(line: Column) -> Column:
@@ -33,11 +33,11 @@ def _field(i: int) -> Column:
 
 
 def _num(i: int) -> Column:
-    return F.expr(f"try_cast(try_element_at(__f, {i + 1}) AS DOUBLE)")
+    return number(_field(i))
 
 
 def _valid_month(year: Column, month: Column) -> Column:
-    return year.isNotNull() & month.between(1, 12)
+    return year.between(1, 9999) & month.between(1, 12)
 
 
 def ingest_co2_text(lines: DataFrame) -> DataFrame:
@@ -47,12 +47,8 @@ def ingest_co2_text(lines: DataFrame) -> DataFrame:
     is dated on day 15 of its month.
     """
     rows = _data_lines(lines)
-    year = F.when(_field(0).rlike(_INT), _field(0).cast("int"))
-    month = F.when(_field(1).rlike(_INT), _field(1).cast("int"))
-    rows = rows.select("line_no", year.alias("year"), month.alias("month"), "__f").filter(
-        _valid_month(F.col("year"), F.col("month"))
-    )
-    ndays = F.when(_field(5).rlike(_INT), _field(5).cast("int"))
+    rows = rows.select("line_no", whole_number(_field(0)).alias("year"), whole_number(_field(1)).alias("month"), "__f")
+    rows = rows.filter(_valid_month(F.col("year"), F.col("month")))
     return rows.select(
         "line_no",
         F.make_date("year", "month", F.lit(15)).alias("date"),
@@ -61,7 +57,7 @@ def ingest_co2_text(lines: DataFrame) -> DataFrame:
         _num(2).alias("decimal_date"),
         _num(3).alias("average"),
         _num(4).alias("de_seasonalized"),
-        ndays.alias("ndays"),
+        whole_number(_field(5)).alias("ndays"),
         _num(6).alias("stdev"),
         _num(7).alias("uncertainty"),
     )
@@ -70,17 +66,9 @@ def ingest_co2_text(lines: DataFrame) -> DataFrame:
 def ingest_co2_valid(lines: DataFrame, min_year: int = 1990) -> DataFrame:
     """Strict parse: lines with 4+ fields, numeric year, month and CO2, CO2 > 0 and year >= ``min_year``; dated on day 1."""
     rows = _data_lines(lines).filter(F.size("__f") >= 4)
-    year, month, co2 = _num(0), _num(1), _num(3)
-    rows = rows.select("line_no", year.alias("__y"), month.alias("__m"), co2.alias("co2"))
-    rows = rows.filter(
-        F.col("__y").isNotNull()
-        & F.col("__m").isNotNull()
-        & F.col("co2").isNotNull()
-        & ~F.isnan("co2")
-        & (F.col("co2") > 0)
-        & (F.col("__y") >= min_year)
-    )
-    rows = rows.select("line_no", F.col("__y").cast("int").alias("year"), F.col("__m").cast("int").alias("month"), "co2")
+    month = _num(1).try_cast("int")
+    rows = rows.select("line_no", calendar_year(_field(0)).alias("year"), month.alias("month"), _num(3).alias("co2"))
+    rows = rows.filter((F.col("co2") > 0) & (F.col("year") >= min_year))
     return rows.filter(_valid_month(F.col("year"), F.col("month"))).select(
         "line_no", "year", "month", "co2", F.make_date("year", "month", F.lit(1)).alias("date")
     )

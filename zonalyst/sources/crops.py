@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonalyst.functions.numbers import calendar_year, number
 from zonalyst.functions.text import normalize_zone
 
 RECORD_SCHEMA = (
@@ -76,21 +77,19 @@ def ingest_crop_json(payloads: DataFrame, item_names: DataFrame) -> DataFrame:
     """Zone, year, crop and yield in kg/ha from crop responses; mean over records of one key.
 
     Items map to crops by exact name; years like ``'1995.0'`` are truncated
-    to integers; empty or non-numeric values and unknown units drop the
+    to integers; empty or non-numeric values, years outside 1-9999 and unknown units drop the
     record; the zone is the normalised area (``national`` for the country).
     """
     recs = crop_records(payloads).join(item_names, "item")
     factor = F.when(F.col("unit") == "t/ha", F.lit(UNIT_TO_KG_PER_HA["t/ha"])).when(
         F.col("unit") == "kg/ha", F.lit(UNIT_TO_KG_PER_HA["kg/ha"])
     )
-    value = F.col("value").try_cast("double")
-    year = F.col("year").try_cast("double")
     rows = recs.select(
         normalize_zone(F.col("area")).alias("zone"),
-        F.floor(year).cast("int").alias("year"),
+        calendar_year(F.col("year")).alias("year"),
         "crop",
-        (value * factor).alias("yield_kg_per_ha"),
-    ).filter(F.col("yield_kg_per_ha").isNotNull() & ~F.isnan("yield_kg_per_ha") & F.col("year").isNotNull())
+        (number(F.col("value")) * factor).alias("yield_kg_per_ha"),
+    ).filter(F.col("yield_kg_per_ha").isNotNull() & F.col("year").isNotNull())
     return rows.groupBy("zone", "year", "crop").agg(F.avg("yield_kg_per_ha").alias("yield_kg_per_ha"))
 
 
@@ -103,17 +102,56 @@ def export_records(lines: DataFrame) -> DataFrame:
     return parsed.select("line_no", "r.*").filter(~F.col("`Domain Code`").eqNullSafe("Domain Code"))
 
 
+def crop_values(lines: DataFrame, item_names: DataFrame) -> DataFrame:
+    """Known values of the export's mapped items: year, crop, item, element and value."""
+    recs = export_records(lines).select(
+        calendar_year(F.col("Year")).alias("year"), F.col("Item").alias("item"), F.col("Element").alias("element"), number(F.col("Value")).alias("value")
+    )
+    known = recs.filter(F.col("value").isNotNull() & F.col("year").isNotNull())
+    return known.join(item_names, "item").select("year", "crop", "item", "element", "value")
+
+
 def ingest_crop_csv(lines: DataFrame, item_names: DataFrame, element: str = "Yield") -> DataFrame:
     """National yield per year and crop (kg/ha) from the export: mapped items only, mean over items of a crop."""
-    recs = export_records(lines).filter(F.col("Element") == element)
-    lookup = item_names.select(F.col("item").alias("__item"), F.col("crop").alias("__crop"))
-    mapped = recs.join(lookup, F.col("Item") == F.col("__item")).withColumnRenamed("__crop", "crop")
-    value = F.col("Value").try_cast("double")
-    year = F.col("Year").try_cast("double")
-    rows = mapped.select(
-        F.floor(year).cast("int").alias("year"), "crop", value.alias("yield_kg_per_ha")
-    ).filter(F.col("yield_kg_per_ha").isNotNull() & ~F.isnan("yield_kg_per_ha") & F.col("year").isNotNull())
-    return rows.groupBy("year", "crop").agg(F.avg("yield_kg_per_ha").alias("yield_kg_per_ha"))
+    rows = crop_values(lines, item_names).filter(F.col("element") == element)
+    return rows.groupBy("year", "crop").agg(F.avg("value").alias("yield_kg_per_ha"))
+
+
+def national_production(lines: DataFrame, item_names: DataFrame) -> DataFrame:
+    """Production (t), harvested area (ha) and area-weighted yield (kg/ha) per year and crop from the export.
+
+    Several values of one item, year and element count as their mean. Of an item's production, area and
+    yield, one that is missing follows from the other two (production = area x yield / 1000) unless that
+    divides by zero. Items whose production and area are known then are summed and counted in
+    ``items_counted``; the crop's other items with any value that year only count in ``items_missing``.
+    """
+
+    def mean(element: str) -> Column:
+        return F.avg(F.when(F.col("element") == element, F.col("value")))
+
+    wanted = crop_values(lines, item_names).filter(F.col("element").isin("Production", "Area harvested", "Yield"))
+    items = wanted.groupBy("year", "crop", "item").agg(
+        mean("Production").alias("production"), mean("Area harvested").alias("area"), mean("Yield").alias("rate")
+    )
+    production, area, rate = F.col("production"), F.col("area"), F.col("rate")
+    items = items.select(
+        "year",
+        "crop",
+        F.coalesce(production, area * rate / 1000).alias("production"),
+        F.coalesce(area, F.try_divide(1000 * production, rate)).alias("area"),
+    )
+    counted = F.col("production").isNotNull() & F.col("area").isNotNull()
+    return (
+        items.groupBy("year", "crop")
+        .agg(
+            F.sum(F.when(counted, F.col("production"))).alias("production_t"),
+            F.sum(F.when(counted, F.col("area"))).alias("area_ha"),
+            F.count_if(counted).alias("items_counted"),
+            F.count_if(~counted).alias("items_missing"),
+        )
+        .withColumn("yield_kg_per_ha", F.try_divide(1000 * F.col("production_t"), F.col("area_ha")))
+        .select("year", "crop", "production_t", "area_ha", "yield_kg_per_ha", "items_counted", "items_missing")
+    )
 
 
 def allocate_to_zones(national: DataFrame, multipliers: DataFrame) -> DataFrame:

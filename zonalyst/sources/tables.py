@@ -12,7 +12,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,7 +68,7 @@ def read_zone_files(
 ) -> DataFrame:
     """Read every ``<zone><suffix>.<fmt>`` file (or folder of part files) in ``folder``; zone comes from the name.
 
-    All files are read by one scan; each row's zone is taken from its
+    Folders that a write partitioned by file name has made (``file=<zone><suffix>.<fmt>``) count too. All files are read by one scan; each row's zone is taken from its
     source path through the hidden ``_metadata.file_path`` column, so no
     per-file loop runs on the driver. Fails when the folder holds no such
     file.
@@ -82,8 +82,12 @@ def read_zone_files(
         df = reader.format(fmt).load(pattern)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no *{suffix}.{fmt} files in {folder}") from exc
-    encoded = F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+){suffix}\.{fmt}(/|$)", 1)
-    zone = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is a plus sign
+
+    def decoded(path: Column) -> Column:
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is a plus sign
+
+    name = decoded(F.regexp_extract(F.col("_metadata.file_path"), rf"/([^/]+){suffix}\.{fmt}(/|$)", 1))
+    zone = F.when(name.startswith("file="), decoded(F.substring(name, 6, 2**31 - 1))).otherwise(name)  # escaped by the writer
     return df.select(zone.alias("zone"), *[F.col(c) for c in body.fieldNames()])
 
 

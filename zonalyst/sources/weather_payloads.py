@@ -1,12 +1,11 @@
 """Landed point-weather responses (one JSON body per station-year) to canonical daily rows.
 
 A body is ``{"properties": {"parameter": {CODE: {yyyyMMdd: value}}}}`` with
--999 for missing. Bodies are parsed on executors with ``from_json`` into a
-map of maps; a truncated body lands in the corrupt-record column and, with
-failed requests, goes to quarantine. The daily rows come from exploding the
-``T2M`` map and looking the other codes up at the same key, so each body is
-parsed once and only narrow rows cross the shuffle that picks the latest
-fetch per station-year.
+-999 for missing. Each body is parsed once, into a variant, and every value
+is converted on its own: an odd member or value gives null, and the other
+days of its body stay. Only a body that isn't one JSON document with an
+object at ``properties.parameter`` is unusable; with failed requests it goes
+to quarantine.
 """
 
 from __future__ import annotations
@@ -14,12 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonalyst.functions.numbers import number
 from zonalyst.functions.text import normalize_zone
 
-BODY_SCHEMA = (
-    "struct<properties:struct<parameter:map<string,map<string,double>>>, _corrupt_record:string>"
-)
-
 # Canonical column <- parameter code of the daily point-weather service.
 PARAMETER_CODES = {
     "temperature": "T2M",
@@ -41,63 +37,43 @@ PAYLOAD_DAILY_COLUMNS = (
 SENTINEL = -999.0
 
 
+# Follows each body while it is parsed, so that text after the body's end shows as more than two elements or none.
+_END = "end of body"
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Parse bodies once; adds ``zone`` (normalised region), ``params`` and a ``usable`` flag."""
-    parsed = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    out = payloads.withColumn("__j", parsed)
-    params = F.col("__j.properties.parameter")
-    usable = (F.col("status") == 200) & F.col("__j._corrupt_record").isNull() & params.isNotNull()
-    return out.select(
-        "request_id",
-        "region",
-        "body",
-        normalize_zone(F.col("region")).alias("zone"),
-        "city",
-        "latitude",
-        "longitude",
-        "fetched_at",
-        "status",
-        params.alias("params"),
-        F.coalesce(usable, F.lit(False)).alias("usable"),
-    )
+    """The payloads with ``zone`` (normalised region) and ``days``: one record per ``T2M`` key, null for an unusable body.
+
+    The parser of variants stops where a document ends, so the body is parsed as the first of two
+    elements of an array: whatever follows it then breaks the array. Bodies that name one member
+    twice don't parse.
+    """
+    body = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    parsed = payloads.withColumn("__json", F.when(F.col("status") == 200, body))
+    whole = F.try_variant_get("__json", "$[1]", "string").eqNullSafe(F.lit(_END))
+    usable = whole & F.try_variant_get("__json", "$[0].properties.parameter", "map<string,variant>").isNotNull()
+    series = {
+        name: F.try_variant_get("__json", f"$[0].properties.parameter.{code}", "map<string,string>").alias(name)
+        for name, code in PARAMETER_CODES.items()
+    }
+    parsed = parsed.select(*payloads.columns, usable.alias("__usable"), F.struct(*series.values()).alias("__series"))
+
+    def day(key: Column) -> Column:
+        values = [_known(number(F.try_element_at(F.col("__series")[name], key))).alias(name) for name in PARAMETER_CODES]
+        return F.struct(F.try_to_date(key, "yyyyMMdd").alias("date"), *values)
+
+    days = F.transform(F.coalesce(F.map_keys("__series.temperature"), F.array().cast("array<string>")), day)
+    return parsed.select(*payloads.columns, normalize_zone(F.col("region")).alias("zone"), F.when(F.col("__usable"), days).alias("days"))
 
 
 def _known(v: Column) -> Column:
-    return F.when(v.isNull() | (v == F.lit(SENTINEL)) | F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    return F.when(v != F.lit(SENTINEL), v)
 
 
 def payload_daily_rows(parsed: DataFrame) -> DataFrame:
-    """One row per usable payload and ``T2M`` day, before the latest-fetch choice.
-
-    The day records are built inside each payload row (``transform`` over
-    the ``T2M`` entries, looking the other codes up at the same key) and only
-    then flattened with ``inline``, so no parsed map is copied onto every
-    output row.
-    """
-    params = F.col("params")
-
-    def day(entry: Column) -> Column:
-        key = entry["key"]
-        fields = [key.alias("__key")]
-        for name, code in PARAMETER_CODES.items():
-            value = entry["value"] if code == "T2M" else F.try_element_at(F.try_element_at(params, F.lit(code)), key)
-            fields.append(value.alias(name))
-        return F.struct(*fields)
-
-    days = F.transform(F.map_entries(F.try_element_at(params, F.lit("T2M"))), day)
-    exploded = parsed.filter(F.col("usable")).select(
-        "request_id", "zone", "city", "latitude", "longitude", "fetched_at", F.inline(days)
-    )
-    return exploded.select(
-        "request_id",
-        "zone",
-        "city",
-        F.try_to_date(F.col("__key"), "yyyyMMdd").alias("date"),
-        "latitude",
-        "longitude",
-        "fetched_at",
-        *[_known(F.col(name)).alias(name) for name in PARAMETER_CODES],
-    ).filter(F.col("date").isNotNull())
+    """One row per day of every usable payload, before the latest-fetch choice."""
+    rows = parsed.select("request_id", "zone", "city", "latitude", "longitude", "fetched_at", F.inline("days"))
+    return rows.filter(F.col("date").isNotNull())
 
 
 def latest_fetch(rows: DataFrame) -> DataFrame:
@@ -111,14 +87,17 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__best", F.max(stamp).over(w)).filter(stamp == F.col("__best")).drop("__best")
 
 
+def daily_rows(parsed: DataFrame) -> DataFrame:
+    """Canonical daily rows (zone, city, date, coordinates, five measures) of parsed payloads."""
+    return latest_fetch(payload_daily_rows(parsed)).select(*PAYLOAD_DAILY_COLUMNS)
+
+
 def ingest_weather_json(payloads: DataFrame) -> DataFrame:
-    """Canonical daily rows (zone, city, date, coordinates, five measures) from landed payloads."""
-    rows = latest_fetch(payload_daily_rows(parse_payloads(payloads)))
-    return rows.select(*PAYLOAD_DAILY_COLUMNS)
+    """Canonical daily rows from landed payloads."""
+    return daily_rows(parse_payloads(payloads))
 
 
-def quarantined_payloads(payloads: DataFrame) -> DataFrame:
-    """Failed or unparsable payloads: request_id, status and the reason."""
-    parsed = parse_payloads(payloads)
+def quarantined_payloads(parsed: DataFrame) -> DataFrame:
+    """Failed or unparsable ones among parsed payloads: request_id, status and the reason."""
     reason = F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("unparsable"))
-    return parsed.filter(~F.col("usable")).select("request_id", "status", reason.alias("reason"))
+    return parsed.filter(F.col("days").isNull()).select("request_id", "status", reason.alias("reason"))

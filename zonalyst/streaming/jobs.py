@@ -177,13 +177,15 @@ def _latest_fetch_rows(df: DataFrame) -> DataFrame:
 
 def ingest_payload_batch(batch: DataFrame, target: str, quarantine: str, batch_id: int) -> None:
     """Parse one batch of payloads: quarantine the failed ones, merge the daily rows by station-year fetch."""
-    parsed = weather_payloads.parse_payloads(batch)
-    failed = parsed.filter(~F.col("usable")).select(
-        *WEATHER_PAYLOADS.fieldNames()
-    )
-    failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
-    rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED.fieldNames())
-    merge_keyed(rows, target, ("zone",))
+    body = F.when(F.col("days").isNull(), F.col("body"))  # only failed payloads still need theirs
+    parsed = weather_payloads.parse_payloads(batch).withColumn("body", body).persist()
+    try:
+        failed = parsed.filter(F.col("days").isNull()).select(*WEATHER_PAYLOADS.fieldNames())
+        failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED.fieldNames())
+        merge_keyed(rows, target, ("zone",))
+    finally:
+        parsed.unpersist()
 
 
 def run_payload_ingest(
