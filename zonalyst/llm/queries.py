@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalyst.llm import benchmark_leaks as leaks
-from zonalyst.llm import exact_copies, fragments, language, near_copies, passages, sharding, token_files, token_lengths, toxicity
+from zonalyst.llm import exact_copies, fill_in_middle, fragments, language, near_copies, packing, passages, periodic_runs
+from zonalyst.llm import sharding, token_files, token_lengths, toxicity
 from zonalyst.llm.rows import documents
 from zonalyst.plans.storage import run_folder
 
@@ -84,3 +85,52 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     found = language.predict(docs, language.train(docs.where(~_held_out())))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: form, cuts and digests of the output and of what it restores to."""
+    made = fill_in_middle.fill_in_middle(documents(spark, tables))
+    restored = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        _sha256(F.col("output")).alias("output_sha256"), _sha256(restored).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the corpus as sequences of up to 1024 ids in buckets of equal length; list where each document's pieces lie."""
+    path = run_folder(spark, "sequences")
+    packing.write_buckets(packing.packed_sequences(documents(spark, tables), tokenizer_file(), longest=1024), path)
+    return spark.read.schema(packing.SCHEMA).parquet(path).select(
+        "doc_id",
+        "start",
+        F.col("length").cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),  # a sequence holds one piece
+    )
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the one with the most periods, and digests of all runs and the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), -r["start"], -r["period"], r["length"].alias("length")))
+    found = found.withColumn("best", F.array_max(ranked))
+    start, period, length = -F.col("best")["col2"], -F.col("best")["col3"], F.col("best")["length"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        _sha256(lines).alias("runs_sha256"),
+        _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
