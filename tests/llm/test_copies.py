@@ -11,6 +11,7 @@ import pytest
 
 from zonalyst.llm import exact_copies, near_copies, passages, sharding
 from zonalyst.llm.components import components
+from zonalyst.llm.rows import keep_documents
 from zonalyst.llm.suffix_order import sorted_strings
 
 SCHEMA = "text string, doc_id long, n long, rest string, component string, size string"
@@ -128,6 +129,28 @@ def test_shards_are_balanced_and_gapless(spark, scratch_dir, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_only_texts_larger_than_a_shard_are_split(spark, scratch_dir):
+    """Made-up groups of copies: one larger than a shard, some of a good part of one, many small ones."""
+    draw, texts = random.Random(4), []
+    for copies in (900, 150, 140, 90, *[draw.randint(2, 9) for _ in range(150)], *[1] * 900):
+        texts += [" ".join(draw.choices(WORDS, k=30))] * copies
+    texts = dict(enumerate(texts))
+    sharding.write_shards(_frame(spark, texts), 8, os.path.join(scratch_dir, "shards"))
+    got = sharding.shard_rows(spark.read.parquet(os.path.join(scratch_dir, "shards"))).collect()
+    places, sizes = defaultdict(set), Counter()
+    for r in got:
+        places[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(got) == len(texts) and len(sizes) == 8
+    assert [t for t, s in places.items() if len(s) > 1] == [texts[0]]
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
+def test_kept_documents_have_their_columns_whatever_the_names(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "doc_id long, text string, OWN_ID string")
+    assert [tuple(r) for r in keep_documents(docs, docs.where("doc_id = 2")).collect()] == [(2, "b", "y")]
+
+
 def test_empty_table(spark, scratch_dir):
     none = _frame(spark, {})
     assert exact_copies.copy_groups(none).count() == 0

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from collections import defaultdict
 
 import pytest
 
 import corpus_pipeline
 from conftest import tables
-from zonalyst.llm import benchmark_leaks, language, queries, toxicity
+from zonalyst.llm import benchmark_leaks, language, queries, token_lengths, toxicity
 
 NEUTRAL = "the committee met on monday and agreed a plan for the new bridge near school with much care".split()
 
@@ -54,6 +55,31 @@ def test_language_on_held_out_documents(spark):
     assert language.train(odd) is None and language.predict(odd, None).count() == 3
 
 
+def test_language_mix_counts_every_document_and_token(spark):
+    docs = spark.read.parquet(os.path.join(tables("odd"), "documents.parquet"))
+    model = language.train(docs)
+    mix = language.language_mix(docs, model, queries.tokenizer_file())
+    pred, tokens = language.predict(docs, model), token_lengths.token_lengths(docs, queries.tokenizer_file())
+    sources = {r.doc_id: r.source for r in docs.collect()}
+    n_tokens = {r.doc_id: r.n_tokens for r in tokens.collect()}
+    expected = defaultdict(lambda: [0, 0])
+    for r in pred.collect():
+        cell = expected[r.lang_pred, sources[r.doc_id]]
+        cell[0] += 1
+        cell[1] += n_tokens[r.doc_id]
+    assert {(r.language, r.source): [r.documents, r.tokens] for r in mix.collect()} == expected
+
+
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.6), ("sf0.1", 0.85)])
+def test_toxic_documents_that_were_not_learned_from(spark, scale, least):
+    """With few labels, documents stay unnoticed whose toxic words no labelled document holds."""
+    found = queries.toxicity_scores(spark, tables(scale)).where("held_out")
+    labels = spark.read.parquet(os.path.join(tables(scale), "labels.parquet"))
+    rows = found.join(labels, "doc_id").where("toxic is not null").select("toxic", "predicted").collect()
+    toxic, clean = ([r.predicted for r in rows if r.toxic == k] for k in (1, 0))
+    assert sum(toxic) >= least * len(toxic) and sum(clean) <= 0.02 * len(clean)
+
+
 def _distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):

@@ -27,8 +27,9 @@ def copy_groups(docs: DataFrame, *carried: str) -> DataFrame:
     doc_id of a group stays. A repeated doc_id counts as a further member; its
     rows are alike in ``kept``. Without rows there are no groups.
 
-    Each pass sums up the members of a part before the shuffle and joins the sums
-    back, so a part that holds a large share of all rows is never in one task.
+    Each pass sums up the members of a part before the shuffle and joins the sums back by a merge. The rows
+    of a part that holds a large share of the corpus meet in one partition of that join, which
+    adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``, on by default).
     """
     rest = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     left = docs.select("doc_id", *carried, F.lit(0).cast("long").alias("part"), rest.alias("rest"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalyst.llm.rows import text_bytes
+from zonalyst.llm.fragments import ship_tokenizer, shipped_encoder, slices
+from zonalyst.llm.rows import text_bytes, written
 
 UNITS = 8
 WINDOW = 64  # bytes that the network reads from a fresh state
@@ -140,20 +141,20 @@ def _windows(batches):
 def train(docs: DataFrame, sample: int = 1500) -> LanguageModel | None:
     """Fit on at most ``sample`` documents of each language, those with the smallest hash of doc_id.
 
-    Texts without letters and rows without ``lang`` are left out; None if nothing is left.
+    Texts without letters and rows without ``lang`` are left out; None if nothing is left. The corpus is read
+    twice, whatever the number of languages: once to count them, once to take the sample.
     """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     usable = docs.where("lang is not null and text rlike '\\\\p{L}'")
-    shares = usable.groupBy("lang").count().collect()  # one row per language
-    if not shares:
+    # Hashes are spread evenly, so this bound keeps a little over ``sample`` rows of each language.
+    bound = F.least(F.lit(1.0), (1.3 * sample + 50) / F.col("n")) * 2**32
+    bounds = written(usable.groupBy("lang").agg(F.count("*").alias("n")).select("lang", bound.alias("bound")), "language-bounds")
+    near = text_bytes(usable.withColumn("place", place), "lang", "place").join(bounds, "lang").where("place < bound")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    chosen = near.withColumn("nth", nth).where(F.col("nth") <= sample).select("lang", "body")
+    rows = chosen.mapInArrow(_windows, "lang string, window binary").toArrow().to_pylist()
+    if not rows:
         return None
-    parts = None
-    for lang, n in shares:
-        # Hashes are spread evenly, so this cut keeps a little over ``sample`` rows and the sort below is small.
-        bound = int(min(1.0, 1.3 * sample / n + 50 / n) * 2**32)
-        own = usable.where((F.col("lang") == lang) & (F.shiftrightunsigned(F.xxhash64("doc_id"), 32) < bound))
-        own = own.orderBy(F.xxhash64("doc_id")).limit(sample)
-        parts = own if parts is None else parts.union(own)
-    rows = text_bytes(parts, "lang").mapInArrow(_windows, "lang string, window binary").toArrow().to_pylist()
     rows.sort(key=lambda r: (r["lang"], r["window"]))
     languages = sorted({r["lang"] for r in rows})
     model = LanguageModel(languages)
@@ -165,27 +166,54 @@ def train(docs: DataFrame, sample: int = 1500) -> LanguageModel | None:
     return model
 
 
+def labelled(model: LanguageModel | None, texts: pa.Array, letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text; ``und`` and 0 where ``letters`` says that it has none, or without a model."""
+    known = np.array(letters.to_pylist(), dtype=bool) & (model is not None)
+    names, best = np.full(len(texts), "und", dtype=object), np.zeros(len(texts))
+    at = np.flatnonzero(known)
+    if len(at):
+        pooled = model.pooled(texts.take(pa.array(at)).to_pylist())
+        names[at] = np.array(model.languages, dtype=object)[pooled.argmax(axis=1)]
+        best[at] = pooled.max(axis=1).clip(0, 1)
+    return names, best
+
+
+def with_letters(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``letters``: has the text any?"""
+    return docs.withColumn("letters", F.expr("coalesce(text rlike '\\\\p{L}', false)"))
+
+
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text.
 
     A null text, one without letters, and every text without a model is ``und`` with score 0. Each row is read on its own.
     """
-    from zonalyst.llm.fragments import slices
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        model = shared.value
         for whole in batches:
             for batch in slices(whole, 2 << 20):
-                letters = np.array(batch.column("letters").to_pylist(), dtype=bool) & (model is not None)
-                names, best = np.full(len(batch), "und", dtype=object), np.zeros(len(batch))
-                at = np.flatnonzero(letters)
-                if len(at):
-                    pooled = model.pooled(batch.column("body").take(pa.array(at)).to_pylist())
-                    names[at] = np.array(model.languages, dtype=object)[pooled.argmax(axis=1)]
-                    best[at] = pooled.max(axis=1).clip(0, 1)
+                names, best = labelled(shared.value, batch.column("body"), batch.column("letters"))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(best)], ["doc_id", "lang_pred", "score"])
 
-    letters = docs.withColumn("letters", F.expr("coalesce(text rlike '\\\\p{L}', false)"))
-    return text_bytes(letters, "letters").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return text_bytes(with_letters(docs), "letters").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def language_mix(docs: DataFrame, model: LanguageModel | None, tokenizer_file: str) -> DataFrame:
+    """Documents and tokens per predicted ``language`` and ``source``, from one pass over the texts.
+
+    A null source is a source of its own. Null and empty texts count as documents without tokens.
+    """
+    name, shared = ship_tokenizer(docs, tokenizer_file), docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        encoder = shipped_encoder(name)
+        for whole in batches:
+            for batch in slices(whole, 2 << 20):
+                names, _ = labelled(shared.value, batch.column("body"), batch.column("letters"))
+                tokens = [len(ids) // 4 for ids in encoder.encode(batch.column("body").to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), batch.column("source"), pa.array(tokens, pa.int64())], ["language", "source", "tokens"])
+                encoder.forget_if_full()
+
+    found = text_bytes(with_letters(docs), "letters", "source").mapInArrow(run, "language string, source string, tokens long")
+    return found.groupBy("language", "source").agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))

@@ -31,6 +31,7 @@ from zonalyst.llm.suffix_order import sorted_strings
 
 GRAM = 8
 PART_BYTES = 1 << 20
+POSITION = np.uint64((1 << 31) - 1)  # bits of a key that hold a position: no text is longer
 SORTED_BYTES = 24 << 20  # surroundings sorted together
 FREQUENT = 20_000  # equal surroundings that one task sorts
 MEMBERS = ["near", "doc_id", "at", "low", "high", "around"]
@@ -54,7 +55,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     margin = _margin(length)
     body = b"".join(texts) + bytes(GRAM)
     grams = np.ndarray(len(body) - GRAM, dtype="<u8", buffer=body, strides=(1,)).copy()
-    key = mix(grams) & ~np.uint64((1 << 28) - 1) | np.arange(len(grams), dtype=np.uint64)
+    key = mix(grams) & ~POSITION | np.arange(len(grams), dtype=np.uint64)
     width, span = length - 2 * margin - GRAM + 1, 1
     while span * 2 <= width:
         key = np.minimum(key[:-span], key[span:])
@@ -63,7 +64,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         key = np.minimum(key[: len(key) - width + span], key[width - span :])
     text = np.repeat(np.arange(len(texts)), starts)
     p = np.arange(int(starts.sum())) + np.repeat(ends - sizes - np.cumsum(starts) + starts, starts)
-    a = (key[p + margin] & np.uint64((1 << 28) - 1)).astype(np.int64)
+    a = (key[p + margin] & POSITION).astype(np.int64)
     first = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (text[1:] != text[:-1])])
     last = np.r_[first[1:], len(a)] - 1
     a, text, high, low = a[first], text[first], a[first] - p[first], a[last] - p[last]

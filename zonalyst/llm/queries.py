@@ -87,6 +87,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def corpus_language_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents and tokens per predicted language and source, to plan how a training mix is drawn."""
+    docs = documents(spark, tables)
+    return language.language_mix(docs, language.train(docs), tokenizer_file())
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 

@@ -30,15 +30,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``docs`` has no such column (Spark doesn't tell capitals apart)."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, each document once, columns unchanged.
 
     Rows that repeat both doc_id and text count as one document; which of
     them stays is open only where their other columns differ.
     """
-    one = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("_id")  # a missing id is an id like others
-    kept = docs.withColumn("_id", one).join(ids.select(one), "_id", "left_semi")
-    return kept.dropDuplicates(["_id", "text"]).drop("_id")
+    own = unused(docs, "own_id")
+    one = F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias(own)  # a missing id is an id like others
+    kept = docs.withColumn(own, one).join(ids.select(one), own, "left_semi")
+    return kept.dropDuplicates([own, "text"]).select(*docs.columns)
 
 
 def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:

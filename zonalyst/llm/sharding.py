@@ -5,23 +5,29 @@ each round sums up the bytes below a set of candidate keys over all partitions,
 then closes in on the candidates around each wanted boundary, until the bytes
 below it are within tolerance. Only then do the texts move, once.
 
-The key starts with a hash of the text, so copies of a text stay together unless
-they are too many for one shard's size; its last bits come from doc_id.
+Copies of a text stay in one shard unless they are too large for one. The key starts with a hash of the
+text, and boundaries lie between texts. Texts whose copies take over a hundredth of a shard, at most a hundred
+for each shard, would put such boundaries off, so they get their shards first, the largest ones where most
+room is left; boundaries then share out the rest.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonalyst.llm.rows import written
+from zonalyst.llm.rows import unused, written
 
 ROW_BYTES = 16  # of a document besides its text
 ID_BITS = 24  # of the key that come from doc_id
+TEXT = 1 << ID_BITS  # keys that one text can have
 PROBES = 16  # cells that a boundary's interval is cut into in each round
-STRIPES = 8  # parts in which a shard is ordered and written
+HEAVY = 100  # a text takes over a HEAVYth of a shard
+STRIPE_BYTES = 256 << 20  # a shard is ordered and written in parts of about this size
 
 
 def _cells(entries: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,20 +49,24 @@ def _cells(entries: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.cumsum(size)[:-1], np.cumsum(n)[:-1]
 
 
-def boundaries(entries: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
-    """``shards - 1`` keys that cut ``entries`` (``key``, ``size``) into parts of near-equal size.
+def _probes(low: int, high: int) -> set[int]:
+    """Keys that cut the interval into equal cells; between texts, as long as it holds several."""
+    found = {low + (high - low) * j // PROBES for j in range(1, PROBES)}
+    return {p // TEXT * TEXT for p in found} - {low} if high - low > TEXT else found
+
 
-    The bytes below each key miss the wanted number by at most ``tolerance`` of a
-    shard, or, where single rows are larger than that, by as little as whole rows allow.
+def boundaries(entries: DataFrame, wanted: np.ndarray, whole: float, tolerance: float) -> list[int]:
+    """Keys below which ``entries`` (``key``, ``size``) have the ``wanted`` bytes each.
+
+    They miss them by at most ``tolerance`` bytes, or by as little as texts and their copies allow. Only texts
+    whose copies have more than ``whole`` bytes are cut, between documents.
     """
-    total = entries.agg(F.sum("size")).first()[0] or 0
-    wanted = np.arange(1, shards) * total / shards
-    low, high = np.full(shards - 1, -(2**63), dtype=object), np.full(shards - 1, 2**63 - 1, dtype=object)
-    below = {-(2**63): (0, 0), 2**63 - 1: (total, -1)}
+    low, high = np.full(len(wanted), -(2**63), dtype=object), np.full(len(wanted), 2**63 - 1, dtype=object)
+    below = {-(2**63): (0, 0)}
     found: dict[int, int] = {}
-    while len(found) < shards - 1 and total:
-        open_ = [i for i in range(shards - 1) if i not in found]
-        probes = sorted({low[i] + (high[i] - low[i]) * j // PROBES for i in open_ for j in range(1, PROBES)} | {high[i] for i in open_})
+    while len(found) < len(wanted):
+        open_ = [i for i in range(len(wanted)) if i not in found]
+        probes = sorted(set().union(*(_probes(low[i], high[i]) | {high[i]} for i in open_)))
         sizes, rows = _cells(entries, np.array(probes, dtype=np.int64))
         below |= {p: (int(s), int(n)) for p, s, n in zip(probes, sizes, rows)}
         for i in open_:
@@ -64,10 +74,23 @@ def boundaries(entries: DataFrame, shards: int, tolerance: float = 0.001) -> lis
             best = min(near, key=lambda p: abs(below[p][0] - wanted[i]))
             low[i] = max(p for p in near if below[p][0] <= wanted[i])
             high[i] = min((p for p in near if below[p][0] > wanted[i]), default=high[i])
-            single = below[high[i]][1] - below[low[i]][1] <= 1
-            if abs(below[best][0] - wanted[i]) <= tolerance * total / shards or single or high[i] - low[i] <= 1:
+            size, n = (b - a for a, b in zip(below[low[i]], below[high[i]]))
+            one_text = high[i] - low[i] == TEXT and low[i] % TEXT == 0
+            settled = n <= 1 or high[i] - low[i] <= 1 or (one_text and size <= whole)
+            if abs(below[best][0] - wanted[i]) <= tolerance or settled:
                 found[i] = best
-    return [found.get(i, 0) for i in range(shards - 1)]
+    return [found[i] for i in range(len(wanted))]
+
+
+def _placed(heavy: list[tuple[int, int]], shards: int, room: float) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Shards of texts (``text``, ``size``) that fit into one, the largest first, and the room that they leave."""
+    free, placed = np.full(shards, room), []
+    for text, size in sorted(heavy, key=lambda t: (-t[1], t[0])):
+        if size <= room:
+            shard = int(free.argmax())
+            free[shard] -= size
+            placed.append((text, shard))
+    return placed, free.clip(0)
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
@@ -77,26 +100,43 @@ def write_shards(docs: DataFrame, shards: int, path: str) -> None:
     without gaps. A null text has no bytes; repeated rows are rows like others; an
     empty table writes nothing but the schema. Columns named ``shard``, ``slot`` or ``size`` are replaced.
     """
+    spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
     text_bits = F.shiftleft(F.shiftright(F.xxhash64(F.coalesce("text", F.lit(""))), ID_BITS), ID_BITS)
     key = text_bits.bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS))
-    stripe = F.pmod(F.hash("doc_id"), F.lit(STRIPES))
-    entries = written(docs.select(size.alias("size"), key.alias("key"), stripe.alias("stripe")), "shard-keys")
-    cuts = F.array(*(F.lit(b).cast("long") for b in boundaries(entries, shards)))
-
-    def shard(k):
-        return F.size(F.filter(cuts, lambda b: b <= k)) if shards > 1 else F.lit(0)
-
-    counts = entries.groupBy(shard(F.col("key")).alias("shard"), "stripe").count()
-    before = np.zeros((shards, STRIPES), dtype=np.int64)
-    for s, t, n in counts.collect():  # at most shards x stripes rows
-        before[s, t] = n
-    before = (np.cumsum(before, axis=1) - before).ravel().tolist()
-    order = Window.partitionBy("shard", "_stripe").orderBy("_key", "doc_id")
-    placed = docs.withColumns({"size": size, "_key": key, "_stripe": stripe}).withColumn("shard", shard(F.col("_key")))
-    offset = F.element_at(F.array(*map(F.lit, before)), F.col("shard") * STRIPES + F.col("_stripe") + 1)
-    placed = placed.withColumn("slot", (offset + F.row_number().over(order) - 1).cast("long"))
-    placed.drop("_key", "_stripe").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    entries = written(docs.select(size.alias("size"), key.alias("key"), F.hash("doc_id").alias("spot")), "shard-keys")
+    total = entries.agg(F.sum("size")).first()[0] or 0
+    room = total / shards
+
+    def text(k: Column) -> Column:
+        return F.shiftright(k, ID_BITS)
+
+    texts = entries.groupBy(text(F.col("key")).alias("text")).agg(F.sum("size").alias("size"))
+    heavy = texts.where(F.col("size") * HEAVY > room).collect()  # at most HEAVY x shards rows
+    placed, free = _placed([tuple(r) for r in heavy], shards, room)
+    own, spot, at = (unused(docs, c) for c in ("own_shard", "own_stripe", "own_key"))
+    fixed = F.broadcast(spark.createDataFrame(placed, f"{at} long, {own} int"))
+    keyed = entries.withColumn(at, text(F.col("key"))).join(fixed, at, "left")
+    rest = total - sum(r["size"] for r in heavy if r["size"] <= room)
+    wanted = np.cumsum(free)[:-1] * (rest / max(free.sum(), 1.0))
+    cuts = boundaries(keyed.where(F.col(own).isNull()), wanted, room, room / 1000) if rest else [0] * (shards - 1)
+    cuts = F.array(*(F.lit(b).cast("long") for b in cuts)).cast("array<long>")
+    stripes = max(8, math.ceil(room / STRIPE_BYTES))
+
+    def shard(k: Column) -> Column:
+        return F.coalesce(F.col(own), F.size(F.filter(cuts, lambda b: b <= k)))
+
+    counts = keyed.groupBy(shard(F.col("key")).alias("shard"), F.pmod("spot", F.lit(stripes)).alias(spot)).count()
+    earlier = Window.partitionBy("shard").orderBy(spot).rowsBetween(Window.unboundedPreceding, -1)
+    before = unused(docs, "own_before")
+    starts = counts.select("shard", spot, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before))
+
+    found = docs.drop("shard", "slot", "size").withColumns({"size": size, at: text(key)}).join(fixed, at, "left")
+    found = found.withColumns({"shard": shard(key), spot: F.pmod(F.hash("doc_id"), F.lit(stripes)), at: key})
+    nth = F.row_number().over(Window.partitionBy("shard", spot).orderBy(at, "doc_id"))
+    found = found.withColumn("slot", nth).join(starts, ["shard", spot])
+    found = found.withColumn("slot", (F.col(before) + F.col("slot") - 1).cast("long")).drop(at, own, spot, before)
+    found.write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def shard_rows(docs: DataFrame) -> DataFrame:
