@@ -110,10 +110,11 @@ def drought_index(daily: DataFrame, baseline: tuple[int, int] = BASELINE, onset:
     # Values that differ only in their last digits have no measurable spread left.
     fitted = months.withColumns({"__mean": mean, "__spread": F.when(spread > 0, spread), "__dry": rainless})
     shape = (1 + F.sqrt(1 + 4 * F.col("__spread") / 3)) / (4 * F.col("__spread"))
-    fitted = fitted.withColumn("__shape", shape)
-    below = gamma_share_below(rain * F.col("__shape") / F.col("__mean"), F.col("__shape"))
-    rank = F.col("__dry") + (1 - F.col("__dry")) * below
-    fitted = fitted.withColumn("spi", normal_quantile(rank, 3.0))
+    # Each step is a column of its own: the formulas name their arguments often, and would copy them every time.
+    fitted = fitted.withColumn("__shape", shape).withColumn("__scaled", rain * F.col("__shape") / F.col("__mean"))
+    fitted = fitted.withColumn("__share", gamma_share_below(F.col("__scaled"), F.col("__shape")))
+    fitted = fitted.withColumn("__rank", F.col("__dry") + (1 - F.col("__dry")) * F.col("__share"))
+    fitted = fitted.withColumn("spi", normal_quantile(F.col("__rank"), 3.0))
 
     below_zero = F.coalesce(F.col("spi") < 0, F.lit(False))
     order = Window.partitionBy(*STATION, "__below").orderBy("__no")
