@@ -52,17 +52,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.withColumn("__json", F.when(F.col("status") == 200, body))
     whole = F.try_variant_get("__json", "$[1]", "string").eqNullSafe(F.lit(_END))
     usable = whole & F.try_variant_get("__json", "$[0].properties.parameter", "map<string,variant>").isNotNull()
-    series = {
-        name: F.try_variant_get("__json", f"$[0].properties.parameter.{code}", "map<string,string>").alias(name)
-        for name, code in PARAMETER_CODES.items()
-    }
-    parsed = parsed.select(*payloads.columns, usable.alias("__usable"), F.struct(*series.values()).alias("__series"))
+    # An array, as Spark would copy the fields of a struct into the expression that runs for every day.
+    texts = [F.try_variant_get("__json", f"$[0].properties.parameter.{code}", "map<string,string>") for code in PARAMETER_CODES.values()]
+    series = F.array(*[F.transform_values(t, lambda _, v: _known(number(v))) for t in texts])
+    parsed = parsed.select(*payloads.columns, usable.alias("__usable"), series.alias("__series"))
 
     def day(key: Column) -> Column:
-        values = [_known(number(F.try_element_at(F.col("__series")[name], key))).alias(name) for name in PARAMETER_CODES]
+        values = [F.try_element_at(F.get("__series", F.lit(i)), key).alias(name) for i, name in enumerate(PARAMETER_CODES)]
         return F.struct(F.try_to_date(key, "yyyyMMdd").alias("date"), *values)
 
-    days = F.transform(F.coalesce(F.map_keys("__series.temperature"), F.array().cast("array<string>")), day)
+    days = F.transform(F.coalesce(F.map_keys(F.get("__series", F.lit(0))), F.array().cast("array<string>")), day)
     return parsed.select(*payloads.columns, normalize_zone(F.col("region")).alias("zone"), F.when(F.col("__usable"), days).alias("days"))
 
 
@@ -71,8 +70,12 @@ def _known(v: Column) -> Column:
 
 
 def payload_daily_rows(parsed: DataFrame) -> DataFrame:
-    """One row per day of every usable payload, before the latest-fetch choice."""
-    rows = parsed.select("request_id", "zone", "city", "latitude", "longitude", "fetched_at", F.inline("days"))
+    """One row per day of every usable payload, before the latest-fetch choice.
+
+    The outer form of ``inline`` keeps Spark from testing ``days`` in a filter below the parsing, which
+    would parse the body again for every day.
+    """
+    rows = parsed.select("request_id", "zone", "city", "latitude", "longitude", "fetched_at", F.inline_outer("days"))
     return rows.filter(F.col("date").isNotNull())
 
 
