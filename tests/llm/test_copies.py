@@ -75,6 +75,18 @@ def test_blocks_too_large_for_one_task_are_split_without_losing_links(spark, tex
     assert sorted(near_copies.near_copy_components(_frame(spark, texts), 3, 60).collect()) == sorted(whole)
 
 
+def test_a_large_group_of_near_copies_is_compared_once(spark, monkeypatch):
+    """Copies of documents grow neither with the number of parts nor with documents that links have joined."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 1000)
+    members = spark.range(5000).selectExpr("id", "0L component", "10L size")
+    assert near_copies._blocks(members).count() < 1.5 * 5000
+    linked = members.selectExpr("id", "0L component")
+    assert near_copies._open_blocks(members, linked).isEmpty()
+    left = near_copies._open_blocks(members, linked.where("id != 77"))  # one document without a link
+    blocks = left.groupBy("block").agg({"id": "count"}).count()
+    assert left.count() == 4999 + blocks and left.where("id = 77").count() == blocks
+
+
 def _without(bodies, length):
     counts = Counter(b[i : i + length] for b in bodies.values() for i in range(len(b) - length + 1))
     out = {}

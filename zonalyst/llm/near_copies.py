@@ -14,6 +14,10 @@ Each block's product is then computed row by row from the posting lists of its c
 below the bound that the two sizes set are discarded at once, and what remains are links. Pairs are never
 written out. Sets that are equal take part once.
 
+A block with too many shingles for one task is dealt into parts, which share a sample of its documents. The sample
+links a large group of near copies across all parts at once, so only documents outside the largest group still have
+to meet the others.
+
 Shingles that stand in many documents (common lines and passages) say little. They are left out of
 the classes, which keeps the bound, unless too little else is left of a document; then the less common of
 them count, and at last all.
@@ -26,7 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonalyst.llm.components import components
@@ -196,8 +200,13 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             own = column[ends[row] - sizes[row] : ends[row]]
             counts = stops[own] - starts[own]
             at = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
-            overlap = np.bincount(owners[at], minlength=len(sets))
-            reached = np.flatnonzero(open_ & (overlap > 0) & (overlap * (100 + percent) >= percent * (sizes + sizes[row])))
+            if len(at) * 8 < len(sets):
+                met, overlap = np.unique(owners[at], return_counts=True)
+            else:
+                overlap = np.bincount(owners[at], minlength=len(sets))
+                met = np.flatnonzero(overlap)
+                overlap = overlap[met]
+            reached = met[open_[met] & (overlap * (100 + percent) >= percent * (sizes[met] + sizes[row]))]
             root[reached], open_[reached] = seed, False
             left -= len(reached)
             queue += reached.tolist()
@@ -237,20 +246,54 @@ def _product_rows(words: int, percent: int):
     return run
 
 
+def _parts(total: Column) -> Column:
+    return F.greatest(F.lit(1), F.ceil(total / BLOCK_SHINGLES)).cast("int")
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """``id`` and ``block`` from ``id``, ``component`` and ``size``.
 
-    A component with too many shingles for one task is split into parts, and every two parts
-    form a block, so that each pair of its documents meets.
+    A component with too many shingles for one task is dealt into parts, each a block. A sample of its
+    documents, about a quarter of a part, is in every part.
     """
     totals = members.groupBy("component").agg(F.sum("size").alias("total"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(totals, "component").select(
-        "id", "component", F.greatest(F.lit(1), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("parts")
+    members = members.join(totals.select("component", _parts(F.col("total")).alias("parts")), "component")
+    sampled = F.pmod(F.xxhash64("id", F.lit("sample")), 4 * F.col("parts")) == 0
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    members = members.withColumn("part", F.explode(F.when(sampled, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own)))
+    return members.select("id", F.xxhash64("component", "part").alias("block"))
+
+
+def _open_blocks(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``id`` and ``block`` of the documents that must still meet after the parts of large components were linked.
+
+    Links already join the largest group of a component, so its documents need not meet each other again. Each
+    document outside it is open: it meets every document of the component, in blocks of two parts.
+    """
+    large = members.groupBy("component").agg(F.sum("size").alias("total")).where(F.col("total") > BLOCK_SHINGLES)
+    found = linked.select("id", F.col("component").alias("found"))
+    members = members.join(large.select("component"), "component").join(found, "id", "left").withColumn("found", F.coalesce("found", "id"))
+    groups = members.groupBy("component", "found").agg(F.sum("size").alias("size"))
+    totals = groups.groupBy("component").agg(F.max(F.struct("size", "found")).alias("largest"), F.sum("size").alias("total"))
+    dealt = totals.where("total > largest.size").select(
+        "component",
+        F.col("largest.found").alias("largest"),
+        _parts(F.col("total") - F.col("largest.size")).alias("open_parts"),
+        _parts(F.col("largest.size")).alias("joined_parts"),
     )
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    others = F.when(F.col("parts") == 1, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    members = members.withColumn("part", part).withColumn("other", F.explode(others)).where("part != other")
-    return members.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+    members = members.join(dealt, "component").withColumn("open", F.col("found") != F.col("largest"))
+    spread = F.xxhash64("id", F.lit("open"))
+    part = F.when(F.col("open"), F.pmod(spread, F.col("open_parts"))).otherwise(F.col("open_parts") + F.pmod(spread, F.col("joined_parts")))
+    others = F.when(F.col("open"), F.col("open_parts") + F.col("joined_parts")).otherwise(F.col("open_parts"))
+    members = members.withColumn("part", part.cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    return members.where("part != other").select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+
+
+def _links(texts: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a``, ``b``: links that join what is linked within each block."""
+    sized = texts.join(blocks, F.col("doc_id") == F.col("id")).select("block", "doc_id", "body")
+    sized = sized.repartition("block").sortWithinPartitions("block", "doc_id")
+    return written(sized.mapInArrow(_product_rows(words, percent), "a long, b long"), "near-links")
 
 
 def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -286,10 +329,11 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     tied = components(written(ties.where("a != b").distinct(), "ties"))
 
     sizes = rows.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
-    blocks = written(_blocks(tied.join(sizes, "id")), "blocks")
-    sized = texts.join(blocks, F.col("doc_id") == F.col("id"))
-    links = sized.select("block", "doc_id", "body").repartition("block").sortWithinPartitions("block", "doc_id")
-    linked = components(written(links.mapInArrow(_product_rows(words, percent), "a long, b long"), "near-links"))
+    members = written(tied.join(sizes, "id"), "block-members")
+    linked = components(_links(texts, written(_blocks(members), "blocks"), words, percent))
+    still_open = written(_open_blocks(members, linked), "open-blocks")
+    if not still_open.isEmpty():
+        linked = components(linked.toDF("a", "b").union(_links(texts, still_open, words, percent)))
     return rows.join(linked, F.col("one") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "one", "doc_id").alias("component_id")
     )
