@@ -292,7 +292,9 @@ def _open_blocks(members: DataFrame, linked: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
     """``a``, ``b``: links that join what is linked within each block."""
     sized = texts.join(blocks, F.col("doc_id") == F.col("id")).select("block", "doc_id", "body")
-    sized = sized.repartition("block").sortWithinPartitions("block", "doc_id")
+    # Blocks are small in bytes but take long to multiply, so Spark must not put many of them together: the number is given.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = sized.repartition(tasks, "block").sortWithinPartitions("block", "doc_id")
     return written(sized.mapInArrow(_product_rows(words, percent), "a long, b long"), "near-links")
 
 
