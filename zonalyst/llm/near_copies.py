@@ -42,6 +42,7 @@ COMMON = (5000, 500)  # shingles in more than one of so many documents are commo
 PART_BYTES = 1 << 20  # text whose shingles are computed at once
 HELD = 3_000_000  # numbers a task gathers before it sums them up
 BLOCK_SHINGLES = 5_000_000  # of one block, which a task multiplies at once
+SHIPPED = 4_000_000  # common shingles that every worker is sent at most
 
 
 @lru_cache(maxsize=None)
@@ -308,10 +309,10 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     first = "doc_id long, n_shingles long, mark1 long, mark2 long, gram long, n long"
     sets = written(texts.mapInArrow(_set_rows(words), first), "shingle-sets")
     rows = sets.where("gram is null").select("doc_id", "n_shingles", "mark1", "mark2")
-    total = rows.count()
-    # Their number is at most COMMON[0] times the mean size of a set, whatever the number of documents.
-    common = sets.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, total // COMMON[0]))
-    common = common.toPandas()
+    total, shingles = rows.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    # No more than SHIPPED shingles can stand in so many documents each, however long the texts are.
+    least = max(3, total // COMMON[0], shingles // SHIPPED + 1)
+    common = sets.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
     grams = common["gram"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(grams)
     very = common["n"].to_numpy(dtype=np.int64) >= max(3, total // COMMON[1])
