@@ -80,7 +80,6 @@ def test_dedupe_keeps_smallest_seq_and_latest_keeps_largest(spark):
     d = dt.date(2000, 1, 1)
     df = daily_rows(spark, [{"date": d, "temperature": 1.0, "seq": 2}, {"date": d, "temperature": 2.0, "seq": 1}])
     assert clean.first_per_key(df).collect()[0]["seq"] == 1
-    assert clean.dedupe_first(df).collect()[0]["seq"] == 1
     assert clean.latest_per_key(df).collect()[0]["seq"] == 2
 
 

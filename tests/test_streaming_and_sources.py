@@ -11,6 +11,7 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -153,6 +154,25 @@ def test_payload_batch_sets_the_same_bodies_aside_unchanged(spark, scratch_dir):
     assert jobs.read_payload_rows(spark, daily).count() == 6
 
 
+def test_replayed_payload_batch_sets_nothing_aside_twice(spark, scratch_dir):
+    daily, quarantine = f"{scratch_dir}/daily", f"{scratch_dir}/quarantine"
+    for batch in (0, 1, 1):  # stopped after writing batch 1, which then runs again
+        jobs.ingest_payload_batch(_odd_payloads(spark).where(f"request_id % 2 = {batch}"), daily, quarantine, batch)
+    bad = [(r["request_id"], r["batch"]) for r in jobs.read_payload_quarantine(spark, quarantine).collect()]
+    assert sorted(bad) == [(3, 1), (4, 0), (5, 1), (7, 1)]
+    assert jobs.read_payload_rows(spark, daily).count() == 6
+
+
+def test_written_tables_and_reports_never_replace_what_is_there(spark, scratch_dir):
+    for write in (sources.write_table, sources.write_by_zone, sources.write_report):
+        path = f"{scratch_dir}/{write.__name__}"
+        write(spark.createDataFrame([("a", 1)], "zone string, n int"), path)
+        with pytest.raises(AnalysisException):
+            write(spark.createDataFrame([("b", 2)], "zone string, n int"), path)
+        fmt = "json" if write is sources.write_report else "parquet"
+        assert [r["n"] for r in spark.read.format(fmt).load(path).collect()] == [1]
+
+
 def test_overlong_numbers_never_stop_a_parser(spark):
     long = "99999999999"
     record = {"item": "Yam", "unit": "kg/ha", "area": "Z"}

@@ -68,12 +68,6 @@ def add_season(df: DataFrame, month_col: str = "month") -> DataFrame:
     return df.withColumn("season", season(F.col(month_col)))
 
 
-def standardize_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename whichever source columns of ``mapping`` are present to their canonical names."""
-    present = {src: dst for src, dst in mapping.items() if src in df.columns and src != dst}
-    return df.withColumnsRenamed(present) if present else df
-
-
 def _station_window(keys: Sequence[str], order: Sequence[Column]) -> Window:
     return Window.partitionBy(*keys).orderBy(*order)
 
@@ -131,20 +125,6 @@ def interpolate_gaps(
     return out.drop(pos, *prev.keys(), *nxt.keys())
 
 
-def fill_with_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls of each column with that column's mean over the whole table.
-
-    The means are one aggregate row, read as a scalar subquery: Spark runs
-    it once as a partial plus final aggregate and hands the value to every
-    task, with no join. A column with no value stays null.
-    """
-    present = [c for c in cols if c in df.columns]
-    if not present:
-        return df
-    means = one_row(df.agg(*[F.avg(c).alias(c) for c in present]))
-    return df.withColumns({c: F.coalesce(F.col(c), means[c]) for c in present})
-
-
 def means_after_interpolation(
     df: DataFrame,
     cols: Sequence[str] = MEASURES,
@@ -199,20 +179,6 @@ def means_after_interpolation(
     return stations.agg(*totals)
 
 
-def dedupe_first(
-    df: DataFrame,
-    keys: Sequence[str] = ("zone", "city", "date"),
-    order: Sequence[str] = ("seq",),
-) -> DataFrame:
-    """Keep the first row per key in ``order`` (the smallest ``seq`` by default).
-
-    Unlike ``dropDuplicates``, which keeps an arbitrary row, the kept row is
-    defined by the order. Exact repeats collapse to one row.
-    """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(o).asc() for o in order])
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str] = ("zone", "city", "date"),

@@ -2,8 +2,8 @@
 
 Inputs are read with a declared schema (no inference) so that a wrong column
 type fails at planning time and Catalyst can prune columns and push filters
-into the Parquet scan. Outputs are written with ``overwrite`` so that a rerun
-replaces them.
+into the Parquet scan. Outputs go to paths that don't exist yet: nothing that
+is already there is ever replaced, so a rerun names a new folder.
 """
 
 from __future__ import annotations
@@ -97,8 +97,8 @@ def write_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
 ) -> None:
-    """Overwrite ``path`` with ``df``; Parquet by default, header CSV on request."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to ``path``, which must not exist yet; Parquet by default, header CSV on request."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -125,8 +125,8 @@ def write_by_zone(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write a (one-row, nested) report as a single JSON document."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    """Write a (one-row, nested) report as a single JSON document to ``path``, which must not exist yet."""
+    report.coalesce(1).write.json(path)
 
 
 def write_sequences(samples: DataFrame, path: str) -> None:

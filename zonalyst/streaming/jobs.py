@@ -181,7 +181,7 @@ def ingest_payload_batch(batch: DataFrame, target: str, quarantine: str, batch_i
     parsed = weather_payloads.parse_payloads(batch).withColumn("body", body).persist()
     try:
         failed = parsed.filter(F.col("days").isNull()).select(*WEATHER_PAYLOADS.fieldNames())
-        failed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        failed.write.mode("append").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         rows = weather_payloads.payload_daily_rows(parsed).select(*PAYLOAD_STORED.fieldNames())
         merge_keyed(rows, target, ("zone",))
     finally:
@@ -209,9 +209,12 @@ def read_payload_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_payload_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The payloads that were set aside, unchanged, with the ``batch`` that did so."""
+    """The payloads that were set aside, unchanged, with the ``batch`` that did so.
+
+    A batch that is replayed after a stop appends its failed payloads again; equal rows of a batch count once.
+    """
     stored = T.StructType([*WEATHER_PAYLOADS.fields, T.StructField("batch", T.LongType())])
-    return spark.read.schema(stored).parquet(quarantine).select(*stored.fieldNames())
+    return spark.read.schema(stored).parquet(quarantine).select(*stored.fieldNames()).distinct()
 
 
 def read_payload_arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
