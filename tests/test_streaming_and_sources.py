@@ -274,6 +274,20 @@ def _numbered_zone(spark):
     return spark.createDataFrame(rows, WEATHER_DAILY)
 
 
+def test_models_with_little_to_learn_from(spark):
+    """Made-up yields: an input that is never known is left out; without training rows nothing is predicted."""
+    inputs = "temperature_mean temperature_std temperature_max temperature_min precipitation_sum precipitation_mean"
+    inputs += " co2_ppm food_price_index food_production_index undernourishment_pct cereal_yield_kg"
+    schema = "zone string, year int, crop string, yield_kg_per_ha double, " + ", ".join(f"{c} double" for c in inputs.split())
+    rows = [("z", 2000 + i, "yam", 100.0 + 10 * i, 20.0 + i, *[1.0] * 9, None) for i in range(24)]
+    preds = models.crop_yield_model(spark.createDataFrame(rows, schema)).collect()
+    assert len(preds) == 24 and all(abs(r["prediction"] - r["yield_kg_per_ha"]) < 5 for r in preds)
+    late = models.crop_yield_model(spark.createDataFrame(rows[-3:], schema)).collect()
+    assert [(r["split"], r["prediction"]) for r in late] == [("test", None)] * 3
+    none = spark.createDataFrame([], "zone string, target_month date, features array<array<double>>, target double")
+    assert models.next_month_temperature_model(none).count() == 0
+
+
 def test_keyed_table_at_a_uri_keeps_earlier_rows_and_types(spark, scratch_dir):
     target, rows, key = f"file://{scratch_dir}/keyed", _numbered_zone(spark), ("zone", "city", "date")
     merge_keyed(rows.where("seq = 1"), target, ("zone",))

@@ -5,7 +5,9 @@ of missing inputs, vector assembly, standardisation), so fitting is a
 distributed pass over the training rows. The split is by time: rows before
 ``test_from`` train the model, later rows are held out, as a forecast would
 be used. Each function returns every row with its prediction and split
-label, so accuracy can be measured on the held-out rows.
+label, so accuracy can be measured on the held-out rows. Inputs that no
+training row knows are left out; without any training row or input the
+prediction is null.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def _split(df: DataFrame, time_col: str, test_from) -> DataFrame:
     return df.withColumn("split", F.when(F.col(time_col) < F.lit(test_from), F.lit("train")).otherwise(F.lit("test")))
 
 
-def _regression(inputs: list[str], label: str, extra_stages=(), extra_vectors=()) -> Pipeline:
+def _regression(inputs: list[str], label: str, extra_stages, extra_vectors) -> Pipeline:
     imputed = [f"__imp_{c}" for c in inputs]
     return Pipeline(
         stages=[
@@ -36,6 +38,16 @@ def _regression(inputs: list[str], label: str, extra_stages=(), extra_vectors=()
     )
 
 
+def _predicted(rows: DataFrame, inputs: list[str], label: str, extra_stages, extra_vectors) -> DataFrame:
+    """``rows`` with the ``prediction`` of a regression fitted to those of split ``train`` whose label is known."""
+    train = rows.filter((F.col("split") == "train") & F.col(label).isNotNull())
+    known = train.agg(*[F.count(c).alias(c) for c in inputs]).first()
+    inputs = [c for c in inputs if known[c]]
+    if not inputs:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    return _regression(inputs, label, extra_stages, extra_vectors).fit(train).transform(rows)
+
+
 def next_month_temperature_model(sequences: DataFrame, test_from: str = "2016-01-01") -> DataFrame:
     """Predict next month's zone temperature from the preceding 12 months of temperature and rain.
 
@@ -57,8 +69,8 @@ def next_month_temperature_model(sequences: DataFrame, test_from: str = "2016-01
     )
     inputs = [c for c in flat.columns if "_lag" in c]
     flat = _split(flat, "target_month", F.to_date(F.lit(test_from)))
-    train = flat.filter((F.col("split") == "train") & F.col("target").isNotNull())
-    pipeline = _regression(
+    found = _predicted(
+        flat,
         inputs,
         "target",
         extra_stages=[
@@ -67,8 +79,7 @@ def next_month_temperature_model(sequences: DataFrame, test_from: str = "2016-01
         ],
         extra_vectors=["__moy_v", "__zone_v"],
     )
-    model = pipeline.fit(train)
-    return model.transform(flat).select("zone", "target_month", "target", "prediction", "split")
+    return found.select("zone", "target_month", "target", "prediction", "split")
 
 
 def crop_yield_model(features: DataFrame, test_from: int = 2021) -> DataFrame:
@@ -92,8 +103,8 @@ def crop_yield_model(features: DataFrame, test_from: int = 2021) -> DataFrame:
     ]
     rows = features.select("zone", "year", "crop", "yield_kg_per_ha", *[F.col(c).cast("double").alias(c) for c in inputs])
     rows = _split(rows, "year", test_from)
-    train = rows.filter((F.col("split") == "train") & F.col("yield_kg_per_ha").isNotNull())
-    pipeline = _regression(
+    found = _predicted(
+        rows,
         inputs,
         "yield_kg_per_ha",
         extra_stages=[
@@ -102,8 +113,7 @@ def crop_yield_model(features: DataFrame, test_from: int = 2021) -> DataFrame:
         ],
         extra_vectors=["__crop_v"],
     )
-    model = pipeline.fit(train)
-    return model.transform(rows).select("zone", "year", "crop", "yield_kg_per_ha", "prediction", "split")
+    return found.select("zone", "year", "crop", "yield_kg_per_ha", "prediction", "split")
 
 
 def holdout_rmse(predictions: DataFrame, label: str) -> DataFrame:
