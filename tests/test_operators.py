@@ -395,3 +395,14 @@ def test_no_python_in_cleaning_plan(spark):
 def test_measures_tuple_is_canonical():
     assert MEASURES[0] == "temperature" and len(MEASURES) == 7
     assert isinstance(WEATHER_DAILY, T.StructType)
+
+
+def test_rows_of_stations_are_dealt_over_more_tasks_as_they_grow(spark):
+    df = daily_rows(spark, [{"city": f"C{i}", "date": dt.date(2020, 1, 1), "temperature": 1.0} for i in range(50)])
+    cores = spark.sparkContext.defaultParallelism
+    assert clean.spread_stations(df, 50) is df
+    for times in (4, 8):
+        spread = clean.spread_stations(df, times * cores * clean.STATION_ROWS)
+        assert spread.rdd.getNumPartitions() == times * cores
+        plan = clean.interpolate_gaps(spread)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonalyst.operators import anomalies, features, hazards, rollup
+from zonalyst.operators import anomalies, clean, features, hazards, rollup
 from zonalyst.plans import weather
 from zonalyst.plans.storage import path_exists, run_folder
 from zonalyst.schemas import MEASURES, STATION_SITES
@@ -254,6 +254,7 @@ def harvest_season_review(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(os.path.join(folder, name))
 
     daily = written(weather.cleaned_daily(spark, tables_dir, ("precipitation", "temperature_max"), ()), "daily")
+    daily = clean.spread_stations(daily, daily.count())
     seasons = written(hazards.rainy_seasons(daily), "rainy_seasons")
     droughts = written(hazards.drought_index(daily), "drought_index")
     waves = written(hazards.heat_waves(daily), "heat_waves")

@@ -67,7 +67,7 @@ def run_processing(
     def out(name: str) -> str:
         return os.path.join(output_dir, name)
 
-    write_by_zone(clean.clean_daily(raw), out("daily_clean"))
+    write_by_zone(clean.clean_daily(clean.spread_stations(raw, raw.count())), out("daily_clean"))
     daily = spark.read.schema(CLEAN_DAILY).parquet(out("daily_clean")).select(*CLEAN_DAILY.fieldNames())
 
     write_table(rollup.monthly_stats(daily), out("monthly"))
