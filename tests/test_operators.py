@@ -406,3 +406,12 @@ def test_rows_of_stations_are_dealt_over_more_tasks_as_they_grow(spark):
         assert spread.rdd.getNumPartitions() == times * cores
         plan = clean.interpolate_gaps(spread)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_roll_ups_need_only_temperature_and_rain(spark):
+    rows = [{"date": d, "temperature": 20.0 + i % 7, "precipitation": float(i % 4), "wind_speed": 1.0} for i, d in enumerate(days(dt.date(2000, 1, 1), 400))]
+    df = daily_rows(spark, rows)
+    whole = rollup.annual_stats(rollup.monthly_stats(clean.clean_daily(df)))
+    few = rollup.annual_stats(rollup.monthly_stats(clean.clean_daily(df, ("temperature", "precipitation"), coordinates=())))
+    assert "wind_speed_mean" in whole.columns and "wind_speed_mean" not in few.columns
+    assert few.orderBy("year").collect() == whole.select(*few.columns).orderBy("year").collect()

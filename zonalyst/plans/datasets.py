@@ -264,7 +264,7 @@ def harvest_season_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 12-month samples per zone with next month's temperature as target, written together; only daily weather is read."""
-    samples = features.training_sequences(rollup.monthly_zone_climate(weather.cleaned_daily(spark, tables_dir)))
+    samples = features.training_sequences(weather.monthly_zone_climate(spark, tables_dir))
     path = os.path.join(run_folder(spark, "training_sequences"), "sequences")
     write_sequences(samples, path)
     return spark.read.schema(samples.schema).parquet(path).select(*features.SEQUENCE_COLUMNS)
@@ -273,7 +273,7 @@ def build_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_ready_climate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly zone climate and annual zone features from daily weather; both are written."""
     folder = run_folder(spark, "ready_climate_features")
-    write_table(rollup.monthly_zone_climate(weather.cleaned_daily(spark, tables_dir)), os.path.join(folder, "monthly_zone_climate"))
+    write_table(weather.monthly_zone_climate(spark, tables_dir), os.path.join(folder, "monthly_zone_climate"))
     monthly = spark.read.parquet(os.path.join(folder, "monthly_zone_climate"))
     annual = rollup.annual_zone_features(monthly)
     write_table(annual, os.path.join(folder, "annual_zone_features"))
