@@ -95,6 +95,26 @@ def test_monthly_stream_equals_batch_over_latest_rows(spark, scratch_dir):
             assert g["temperature_mean"] == pytest.approx(e["temperature_mean"])
 
 
+def _one_station(spark, days, copies=1):
+    """Made-up daily rows of one station, each day delivered ``copies`` times."""
+    start = dt.date(2000, 1, 1)
+    rows = [("Z", "A", start + dt.timedelta(days=i // copies), float(i), i) for i in range(days * copies)]
+    df = spark.createDataFrame(rows, "zone string, city string, date date, temperature double, seq long")
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WEATHER_DAILY])
+
+
+def _files(folder):
+    return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+
+def test_monthly_stream_writes_a_stations_months_into_one_file_per_batch(spark, scratch_dir):
+    landing, target, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "monthly", "ckpt"))
+    _one_station(spark, 900).write.parquet(landing)
+    jobs.run_monthly_rollup(spark, jobs.read_arrivals(spark, landing), target, ckpt)
+    assert jobs.read_monthly(spark, target).count() == 30
+    assert len(_files(os.path.join(target, "zone=Z"))) == 1
+
+
 def _payload(request_id, region, city, fetched, status, values, truncate=False):
     # Made-up point-weather responses for the test.
     body = json.dumps({"properties": {"parameter": {"T2M": values, "T2M_MAX": {k: v + 5 for k, v in values.items()}}}})
