@@ -115,6 +115,13 @@ def test_monthly_stream_writes_a_stations_months_into_one_file_per_batch(spark,
     assert len(_files(os.path.join(target, "zone=Z"))) == 1
 
 
+def test_first_deliveries_are_appended_as_they_arrive_and_resolved_by_readers(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "daily")
+    jobs.append_first_deliveries(_one_station(spark, 5, copies=3), target)
+    assert spark.read.parquet(target).count() == 15
+    assert sorted(r.seq for r in jobs.read_first_deliveries(spark, target).collect()) == [0, 3, 6, 9, 12]
+
+
 def _payload(request_id, region, city, fetched, status, values, truncate=False):
     # Made-up point-weather responses for the test.
     body = json.dumps({"properties": {"parameter": {"T2M": values, "T2M_MAX": {k: v + 5 for k, v in values.items()}}}})
