@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from zonalyst.llm import exact_copies, near_copies, passages, sharding
@@ -75,6 +76,42 @@ def test_blocks_too_large_for_one_task_are_split_without_losing_links(spark, tex
     assert sorted(near_copies.near_copy_components(_frame(spark, texts), 3, 60).collect()) == sorted(whole)
 
 
+def test_chance_likeness_does_not_chain_documents_into_one_block(spark, monkeypatch):
+    """Neighbours share half of their text, far too little for a link but enough to agree in some class."""
+    draw = random.Random(4)
+    halves = [" ".join(f"v{draw.randrange(10**6)}" for _ in range(300)) for _ in range(41)]
+    texts = {i: f"{halves[i]} {halves[i + 1]}" for i in range(40)}
+    texts[40] = texts[7] + " more"
+    blocks, write = [], near_copies.written
+
+    def kept(df, name):
+        out = write(df, name)
+        if name == "blocks":
+            blocks.extend(sorted(r.id for r in out.collect()))
+        return out
+
+    monkeypatch.setattr(near_copies, "written", kept)
+    got = near_copies.near_copy_components(_frame(spark, texts), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 40 else i for i in texts}
+    assert blocks == [7, 40]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_sketches_rule_out_no_link(percent):
+    draw = np.random.default_rng(percent)
+    for size in (1, 5, 60, 64, 65, 700, 3000):
+        one = np.unique(draw.integers(0, 2**63, size, dtype=np.uint64))
+        most = 2 * size * (100 - percent) // (100 + percent)
+        for dropped, added in ((0, 0), (size - -(-size * percent // 100), 0), (most // 2, most // 2)):
+            other = np.r_[one[dropped:], draw.integers(0, 2**63, added, dtype=np.uint64)]
+            both = size - dropped
+            assert 100 * both < percent * (size + added) or near_copies.may_link(
+                len(one), near_copies.sketch(one), len(other), near_copies.sketch(other), percent
+            )
+    far = draw.integers(0, 2**63, (2, 700), dtype=np.uint64)
+    assert percent < 80 or not near_copies.may_link(700, near_copies.sketch(far[0]), 700, near_copies.sketch(far[1]), percent)
+
+
 def test_a_large_group_of_near_copies_is_compared_once(spark, monkeypatch):
     """Copies of documents grow neither with the number of parts nor with documents that links have joined."""
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 1000)
