@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -92,3 +93,34 @@ def test_empty_table(spark, scratch_dir, tokenizer_file):
     path = os.path.join(scratch_dir, "none")
     token_files.write_token_files(none, tokenizer_file, path)
     assert token_files.read_token_files(spark.read.schema(token_files.SCHEMA).parquet(path)).count() == 0
+
+
+class CountingTokenizer:
+    """Passes texts on to a tokenizer and counts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_reach_the_tokenizer_together(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = fragments.FragmentEncoder(f.read())
+    text = " ".join(map("".join, product(["ba", "de", "ki", "lo", "mu"], repeat=5)))
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = CountingTokenizer(encoder.tokenizer)
+    assert np.frombuffer(b"".join(encoder.encode([text.encode()])), "<u4").tolist() == want
+    assert 0 < encoder.tokenizer.texts < len(encoder.cache) / 2
+
+
+def test_a_tokenizer_that_alters_text(tokenizer_file):
+    from tokenizers import Tokenizer, normalizers
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.normalizer = normalizers.Replace("z", "sss")
+    texts = ["the zoo was a puzzle", "", "no such letter", "zz z"]
+    got = fragments.FragmentEncoder(tokenizer.to_str()).encode([t.encode() for t in texts])
+    assert [np.frombuffer(i, "<u4").tolist() for i in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
