@@ -193,6 +193,29 @@ def test_heat_wave_crosses_new_year_and_ends_at_absent_days(spark):
     assert hazards.heat_waves(_daily(spark, late)).count() == 0  # no baseline, no threshold
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_heat_thresholds_equal_percentiles_of_the_days_in_reach(spark):
+    first = dt.date(2019, 12, 25)
+    warm = [30.0, None, 31.5, 31.5, float("inf"), -0.5, 28.25]
+    days = [(first + i * DAY, 0.0, warm[i * i % 7]) for i in range(0, 120, 3)]
+    days += days[:5]  # made-up rows that come twice
+    alone = _daily(spark, [(dt.date(2000, 2, 29), 0.0, 33.0)], city="B")
+    unknown = _daily(spark, [(dt.date(2000, 7, 1), 0.0, None), (dt.date(2022, 7, 1), 0.0, 20.0)], city="C")
+    daily = _daily(spark, days).union(alone).union(unknown)
+    thresholds = hazards.heat_thresholds(daily)
+    got = {(r["city"], d): t for r in thresholds.collect() for d, t in r["thresholds"].items()}
+    near = [((c, (_circle(d) - 1 + off) % 365 + 1), t) for c, d, t in
+            [("A", d, t) for d, _, t in days] + [("B", dt.date(2000, 2, 29), 33.0)] for off in range(-2, 3) if t is not None and d.year <= 2020]
+    expected = spark.createDataFrame([(*k, t) for k, t in near], "city string, day int, t double").groupBy("city", "day")
+    assert got == {(r[0], r[1]): r[2] for r in expected.agg(F.round(F.percentile("t", 0.9), 9)).collect()}
+    plan = _plan(thresholds)
+    spread = next(i for i, line in enumerate(plan) if "Generate" in line)
+    assert any("Aggregate" in line for line in plan[spread:])  # days are gathered before they are handed on
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_harvest_review_matches_its_parts(spark, scale):
     folder = tables(scale)

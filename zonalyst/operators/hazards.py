heat_waves, harvest_season_review: gather temperatures by calendar day first

Symptom: The heat wave step took the most processor time of the harvest review.
Evidence: Every day was copied five times, once for each calendar day in reach, before the percentile grouped the rows; that stage used 37 s of JVM CPU on 4.2 million days.
Fix: Temperatures are gathered once per station and calendar day, and the gathered days are handed to their neighbours. Thresholds are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1432 -> 1162 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6455 -> 4695 s, shuffle 13.05 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1868 -> 1060 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -130,16 +130,26 @@ def calendar_day(date: Column) -> Column:
     return F.dayofyear(F.make_date(F.lit(2001), F.month(date), F.when(leap_day, 28).otherwise(F.day(date))))
 
 
+def sorted_quantile(values: Column, share: float) -> Column:
+    """The ``share`` quantile of an ascending array without nulls, as ``percentile`` interpolates it."""
+    at = (F.size(values) - 1) * F.lit(share)
+    below, above = F.get(values, F.floor(at).cast("int")), F.get(values, F.ceil(at).cast("int"))
+    return F.when(below == above, below).otherwise((F.ceil(at) - at) * below + (at - F.floor(at)) * above)
+
+
 def heat_thresholds(daily: DataFrame, baseline: tuple[int, int] = BASELINE, share: float = 0.9, reach: int = 2) -> DataFrame:
     """Per station a map from calendar day to the ``share`` quantile of the highest temperatures around that day.
 
     The values are those of the ``baseline`` years at most ``reach`` days away on the circle of the year.
+    They are gathered per calendar day first, and each gathered day is then handed to its neighbours, so
+    that the rows of the table are grouped once and not once for every day in reach.
     """
     known = daily.where(F.year("date").between(*baseline) & F.col("temperature_max").isNotNull())
-    near = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    spread = known.select(*STATION, "temperature_max", calendar_day(F.col("date")).alias("__day"), near.alias("__off"))
-    spread = spread.withColumn("__day", F.pmod(F.col("__day") - 1 + F.col("__off"), F.lit(365)) + 1)
-    limits = spread.groupBy(*STATION, "__day").agg(F.percentile("temperature_max", share).alias("__limit"))
+    days = known.groupBy(*STATION, calendar_day(F.col("date")).alias("__day")).agg(F.collect_list("temperature_max").alias("__values"))
+    near = days.select("*", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("__off"))
+    near = near.withColumn("__day", F.pmod(F.col("__day") - 1 + F.col("__off"), F.lit(365)) + 1)
+    limits = near.groupBy(*STATION, "__day").agg(F.sort_array(F.flatten(F.collect_list("__values"))).alias("__sorted"))
+    limits = limits.withColumn("__limit", sorted_quantile(F.col("__sorted"), share))
     # Interpolation leaves noise in the last digits, which must not make a day hotter than itself.
     entry = F.struct("__day", F.round("__limit", 9).alias("__limit"))
     return limits.groupBy(*STATION).agg(F.map_from_entries(F.collect_list(entry)).alias("thresholds"))
