@@ -216,6 +216,11 @@ def test_heat_thresholds_equal_percentiles_of_the_days_in_reach(spark):
     assert any("Aggregate" in line for line in plan[spread:])  # days are gathered before they are handed on
 
 
+def test_rainy_seasons_take_few_windows(spark):
+    plan = _plan(hazards.rainy_seasons(_daily(spark, [(dt.date(2001, 1, 1), 0.0, 1.0)])))
+    assert sum("Window [" in line for line in plan) == 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_harvest_review_matches_its_parts(spark, scale):
     folder = tables(scale)

rainy_seasons, harvest_season_review: find seasons in five windows, not seven

Symptom: Finding rainy seasons passed over every day of every station seven times.
Evidence: The plan had seven window steps, two of them only to number rows, and one built a set of months for each row; the stage used 17 s of JVM CPU on 4.2 million days.
Fix: Yearly figures come from the window that numbers the rows, months are counted in the bits of one number, and rows of a season are numbered by subtraction.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1432 -> 1162 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6455 -> 4695 s, shuffle 13.05 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1868 -> 1060 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -27,11 +27,12 @@ def rainy_seasons(daily: DataFrame, min_months: int = 10, wet_mm: float = 1.0) -
     The surpluses are summed in whole units of 1e-8 mm times the number of known days: sums of
     whole numbers are exact, so equal totals are equal whatever the order of the days.
     """
-    year = Window.partitionBy(*STATION, "year")
-    days = year.orderBy("date")
+    days = Window.partitionBy(*STATION, "year").orderBy("date")
+    year = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # ordered too, so one window serves both
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rain = F.col("precipitation")
     units = F.round(rain * 1e8)
+    month_bit = F.call_function("shiftleft", F.lit(1), F.col("month"))
     rows = daily.select(
         *STATION,
         "year",
@@ -39,7 +40,7 @@ def rainy_seasons(daily: DataFrame, min_months: int = 10, wet_mm: float = 1.0) -
         "precipitation",
         F.row_number().over(days).alias("__at"),
         F.coalesce(units * F.count(rain).over(year) - F.sum(units).over(year), F.lit(0.0)).alias("__surplus"),
-        F.size(F.collect_set("month").over(year)).alias("__months"),
+        F.bit_count(F.bit_or(month_bit).over(year)).alias("__months"),
         (F.max(rain).over(year) > F.min(rain).over(year)).alias("__varies"),
     ).where((F.col("__months") >= min_months) & F.col("__varies"))
     total = F.sum("__surplus").over(so_far)
@@ -51,8 +52,8 @@ def rainy_seasons(daily: DataFrame, min_months: int = 10, wet_mm: float = 1.0) -
     run = F.struct((F.col("__total") - F.col("__low.__before")).alias("gain"), (start - end).alias("short"), (-end).alias("early"))
     rows = rows.withColumn("__best", F.max(run).over(year))
     last = -F.col("__best.early")
-    season = rows.where(F.col("__at").between(last + F.col("__best.short"), last))
-    season = season.withColumn("__at", F.row_number().over(days))
+    first = last + F.col("__best.short")
+    season = rows.where(F.col("__at").between(first, last)).withColumn("__at", F.col("__at") - first + 1)
     season = season.withColumn("__dry", run_length(rain < wet_mm, F.col("__at"), days))
     return (
         season.groupBy(*STATION, "year")
