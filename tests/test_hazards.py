@@ -263,3 +263,10 @@ def test_distribution_functions(spark):
         # For whole shapes the share is that of at least `a` events in a Poisson count of mean x.
         fewer = sum(math.exp(k * math.log(r["x"]) - r["x"] - math.lgamma(k + 1)) for k in range(int(r["a"]))) if r["x"] > 0 else 1.0
         assert r["s"] == pytest.approx(1 - fewer, abs=1e-9)
+
+
+def test_gamma_series_is_summed_once(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (None, 2.0), (1.0, None), (0.0, 2.0), (1e4, 2.0)], "x double, a double")
+    out = df.select(gamma_share_below(F.col("x"), F.col("a")).alias("s"))
+    assert [r["s"] for r in out.collect()] == [pytest.approx(1 - 2 * math.exp(-1)), None, None, 0.0, 1.0]
+    assert "".join(_plan(out)).count("[1.0,1.0]") == 1  # what the sum of the series starts from

drought_index, harvest_season_review: sum the gamma series once per month

Symptom: The drought index spent most of its time on few rows, one per station and month.
Fix: The share is named once and limited to 1 by the built-in least; unknown inputs still give null.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1432 -> 1162 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6455 -> 4695 s, shuffle 13.05 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1868 -> 1060 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -103,7 +103,9 @@ def gamma_share_below(x: Column, shape: Column) -> Column:
     cube = 3.0 * steep * (F.cbrt(x / shape) - 1.0 + 1.0 / (9.0 * shape))
     upper = normal_two_sided_p(cube) / 2.0
     near_normal = F.when(cube > 0, 1.0 - upper).otherwise(upper)
-    return F.when(x <= 0, 0.0).when(far, 1.0).when(many, near_normal).when(share > 1.0, 1.0).otherwise(share)
+    known = x.isNotNull() & shape.isNotNull()
+    # Named once: within a choice, Spark would sum the series again for every mention.
+    return F.when(x <= 0, 0.0).when(far, 1.0).when(many, near_normal).when(known, F.least(share, F.lit(1.0)))
 
 
 # Wichura's rational approximation of the normal quantile (algorithm AS 241): numerator and denominator,
