@@ -56,6 +56,12 @@ def test_interpolation_nearest_copy_wins(spark):
     assert out[0]["temperature"] == 15.0
 
 
+def test_interpolation_keeps_plain_numbers_of_known_rows(spark):
+    df = daily_rows(spark, [{"date": dt.date(2000, 1, 1), "temperature": 1.0}])
+    for out in (clean.interpolate_gaps(df), clean.means_after_interpolation(df)):
+        assert "struct(" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_fill_with_mean_after_interpolation(spark):
     values = [None, 10.0, None, None, 16.0, None]
     df = daily_rows(spark, [{"date": d, "temperature": v} for d, v in zip(days(dt.date(2000, 1, 1), 6), values)])

harvest_season_review, clean_daily_weather: interpolate from plain numbers

Symptom: After the heat waves, cleaning the daily rows was the largest part of the harvest review.
Evidence: For each measure the interpolation kept value and position of the last known row as a struct, which Spark copied for every row and window; filling and writing used 23 s of JVM CPU on 4.3 million rows, the fill means 14 s.
Fix: Value and position are kept as two plain numbers, which a window updates in place. Results are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1432 -> 1162 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 6455 -> 4695 s, shuffle 13.05 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1868 -> 1060 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 235 -> 204 MB.

@@ -83,6 +83,18 @@ def spread_stations(df: DataFrame, rows: int, keys: Sequence[str] = STATION_KEY)
     return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
 
 
+def _last_known(cols: Sequence[str], pos: str, window: Window, prefix: str) -> dict[str, Column]:
+    """Value and position of the last known row of each of ``cols`` in ``window``, as ``<prefix>_value_<c>`` and ``<prefix>_pos_<c>``.
+
+    They are plain numbers, which a window updates in place; a struct of both would be copied for every row.
+    """
+    found = {}
+    for c in cols:
+        found[f"{prefix}_value_{c}"] = F.last(c, True).over(window)
+        found[f"{prefix}_pos_{c}"] = F.last(F.when(F.col(c).isNotNull(), F.col(pos)), True).over(window)
+    return found
+
+
 def interpolate_gaps(
     df: DataFrame,
     cols: Sequence[str] = MEASURES,
@@ -111,25 +123,18 @@ def interpolate_gaps(
     # copy must win.
     w_up = w_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_down = _station_window(keys, [F.col(pos).desc()]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = {
-        f"__prev_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(w_up)
-        for c in present
-    }
+    prev = _last_known(present, pos, w_up, "__prev")
     out = out.withColumns(prev)
-    nxt = {
-        f"__next_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(w_down)
-        for c in present
-    }
+    nxt = _last_known(present, pos, w_down, "__next")
     out = out.withColumns(nxt)
     filled = {}
     for c in present:
-        p, n = F.col(f"__prev_{c}"), F.col(f"__next_{c}")
-        pv, pp, nv, np_ = p["v"], p["p"], n["v"], n["p"]
+        pv, pp, nv, np_ = (F.col(f"{side}_{part}_{c}") for side in ("__prev", "__next") for part in ("value", "pos"))
         between = pv + (nv - pv) * (F.col(pos) - pp).cast("double") / (np_ - pp).cast("double")
         filled[c] = (
             F.when(F.col(c).isNotNull(), F.col(c))
-            .when(p.isNull(), F.lit(None).cast("double"))
-            .when(n.isNull(), pv)
+            .when(pp.isNull(), F.lit(None).cast("double"))
+            .when(np_.isNull(), pv)
             .otherwise(between)
         )
     out = out.withColumns(filled)
@@ -159,19 +164,13 @@ def means_after_interpolation(
     w = _station_window(keys, [F.col(o).asc() for o in order])
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     rows = df.withColumn(pos, F.row_number().over(w))
-    rows = rows.withColumns(
-        {
-            f"__before_{c}": F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v"))), True).over(before)
-            for c in present
-        }
-    )
+    rows = rows.withColumns(_last_known(present, pos, before, "__before"))
     station_aggs = [F.max(pos).alias("__last_pos")]
     for c in present:
-        prev = F.col(f"__before_{c}")
-        gap = (F.col(pos) - prev["p"] - 1).cast("double")
+        gap = (F.col(pos) - F.col(f"__before_pos_{c}") - 1).cast("double")
         known = F.col(c).isNotNull()
         station_aggs += [
-            F.sum(F.when(known, F.col(c) + F.coalesce(gap * (prev["v"] + F.col(c)) / 2.0, F.lit(0.0)))).alias(f"__s_{c}"),
+            F.sum(F.when(known, F.col(c) + F.coalesce(gap * (F.col(f"__before_value_{c}") + F.col(c)) / 2.0, F.lit(0.0)))).alias(f"__s_{c}"),
             F.sum(F.when(known, F.lit(1) + F.coalesce(gap, F.lit(0.0)))).alias(f"__n_{c}"),
             F.max(F.when(known, F.col(pos))).alias(f"__lp_{c}"),
             F.max_by(F.col(c), F.when(known, F.col(pos))).alias(f"__lv_{c}"),
